@@ -57,14 +57,29 @@ def split_rows(spark: SparkSession, data_dir: str, train: float = 0.7, validatio
         .otherwise(F.lit("test"))
     )
     indexed = indexed.withColumn("split", split)
-    stats = indexed.where(F.col("split") == "train").agg(
+    return standardize_measures(indexed, feature_stats(indexed.where(F.col("split") == "train")))
+
+
+def feature_stats(train_rows: DataFrame) -> dict[str, tuple[float, float]]:
+    """Mean and population deviation of each measure over the training rows."""
+    stats = train_rows.agg(
         *[F.avg(c).alias(f"m_{c}") for c in W.MEASURES], *[F.stddev_pop(c).alias(f"s_{c}") for c in W.MEASURES]
     ).first()
-    z = {}
-    for c in W.MEASURES:
-        mean, std = stats[f"m_{c}"] or 0.0, stats[f"s_{c}"] or 0.0
-        z[c] = ((F.col(c) - F.lit(mean)) / F.lit(std if std > 0 else 1.0)).cast("float")
-    return indexed.withColumns(z)
+    return {c: (stats[f"m_{c}"] or 0.0, stats[f"s_{c}"] or 0.0) for c in W.MEASURES}
+
+
+def standardize_measures(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
+    """z-score the measures (a zero deviation only centres them)."""
+    return df.withColumns({
+        c: ((F.col(c) - F.lit(m)) / F.lit(s if s > 0 else 1.0)).cast("float") for c, (m, s) in stats.items()
+    })
+
+
+def model_feature_stats(spark: SparkSession, data_dir: str, train: float = 0.7) -> dict[str, tuple[float, float]]:
+    """The standardisation the model was trained with (training rows of the model input)."""
+    rows = model_rows(spark, data_dir)
+    indexed, n = W.series_order_index(rows, order_by=ORDER_COLS)
+    return feature_stats(indexed.where(F.col("_g") < int(n * train)))
 
 
 def model_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +161,8 @@ def fine_tune_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for scope in R.ACTIONS:
         tuned, log = MO.fine_tune(val, params, scope, CFG)
-        after = MO.score_windows(val, tuned, CFG).agg(F.avg("recon_error").alias("loss_after_scope")).first()[0]
+        scored = MO.score_windows(val, tuned, CFG)
+        after = scored.agg(F.avg(D.clean_error()).alias("loss_after_scope")).first()[0]
         log = log.withColumn("scope", F.lit(scope)).withColumn("validation_loss_after", F.lit(after))
         out = log if out is None else out.unionByName(log)
     return out
@@ -191,7 +207,8 @@ def latest_lane_windows(spark: SparkSession, data_dir: str, n: int = 30) -> Data
     """One window per (node, link, lane): its latest ``n`` clean readings from the feed."""
     clean = P.clean_readings(read_lane_feed(spark, path(data_dir, "lane_feed")))
     latest = P.latest_readings(clean.where(F.col("lane").isNotNull()), n=n, tie_break="first_rec_id")
-    rows = P.to_model_input(latest, START_DATE, keep=("node_id",))
+    rows = standardize_measures(P.to_model_input(latest, START_DATE, keep=("node_id",)),
+                                model_feature_stats(spark, data_dir))
     win = W.sliding_windows(rows, keys=("node_id", "link_id", "lane"), order_by=("ts", "first_rec_id"),
                             length=n, stride=n)
     return win.select("node_id", "link_id", "lane", F.col("end_ts").alias("ts"),
