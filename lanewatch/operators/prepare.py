@@ -65,6 +65,7 @@ def number_days(
     order_by: str = "rec_id",
     time_col: str = "time",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    parse_from: str | None = None,
 ) -> DataFrame:
     """Day numbers from midnight rollovers seen in file order over the whole table.
 
@@ -75,8 +76,14 @@ def number_days(
     One window pass over order buckets finds marks between neighbours inside a bucket; a
     per-bucket summary (first row starts in hour 0? last row at 23:55 or later? marks
     inside?) settles the pair across each bucket boundary and gives each bucket its offset.
+
+    With ``parse_from`` the clock text is parsed after the rows are shuffled into their
+    buckets, so parsing runs in parallel even when the input arrives in few splits; the
+    shuffle is the one the window needs anyway.
     """
     order = GlobalOrder(df, [order_by], rows_per_bucket=rows_per_bucket)
+    if parse_from:
+        order.df = parse_times(order.df.repartition(BUCKET), parse_from, time_col)
     w = order.inner_window()
     late = F.coalesce(F.col(time_col) >= F.lit(LAST_SLOT_BEFORE_MIDNIGHT), F.lit(False))
     midnight = F.coalesce(clock_hour(F.col(time_col)) == 0, F.lit(False))
@@ -209,8 +216,7 @@ def clean_readings(feed: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
     Returns ``first_rec_id`` plus the prepared columns.
     """
     df = canonical_feed(feed).select("rec_id", "agg_time", *SERIES_KEYS, *MEASURES)
-    df = parse_times(df)
-    df = number_days(df, rows_per_bucket=rows_per_bucket)
+    df = number_days(df, rows_per_bucket=rows_per_bucket, parse_from="agg_time")
     df = drop_unparsed(df)
     df = fill_measures(df)
     df = with_time_bands(df)

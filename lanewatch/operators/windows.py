@@ -141,7 +141,7 @@ def series_order_index(
     sizes = numbered.groupBy(*keys).agg(F.max("_in_series").alias("_last"))
     before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_before", F.coalesce(F.sum(F.col("_last") + 1).over(before), F.lit(0))).drop("_last")
-    n = numbered.count()
+    n = sizes.agg(F.sum(F.col("_last") + 1)).first()[0] or 0
     out = numbered.join(offsets, list(keys)).withColumn(name, F.col("_before") + F.col("_in_series"))
     return out.drop("_before", "_in_series"), n
 

@@ -50,6 +50,8 @@ def split_rows(spark: SparkSession, data_dir: str, train: float = 0.7, validatio
     """Model-input rows with a positional split and standardised measures."""
     rows = model_rows(spark, data_dir)
     indexed, n = W.series_order_index(rows, order_by=ORDER_COLS)
+    checkpoint_dir(spark)
+    indexed = indexed.checkpoint()
     n_train, n_val = int(n * train), int(n * validation)
     split = (
         F.when(F.col("_g") < n_train, F.lit("train"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lanewatch.operators import detect as D
 from lanewatch.operators import prepare as P
 from lanewatch.plans.common import START_DATE, path, persist_splits, persist_table
+from lanewatch.session import checkpoint_dir
 from lanewatch.sources.readers import read_event_rules, read_lane_feed, read_raw_readings
 
 # -- reference SQL fragments (DuckDB) -------------------------------------------------------
@@ -322,8 +323,12 @@ LEFT JOIN firsts f ON f.node_id = l.node_id AND f.link_id = l.link_id AND f.lane
 
 
 def fill_missing_slots_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lane gets a reading in every 5-minute slot of the span (gaps filled with 0)."""
-    return P.fill_missing_slots(_model_input(spark, data_dir))
+    """Every lane gets a reading in every 5-minute slot of the span (gaps filled with 0).
+
+    The model input feeds three reads (span, lanes, readings), so it is checkpointed once.
+    """
+    checkpoint_dir(spark)
+    return P.fill_missing_slots(_model_input(spark, data_dir).checkpoint())
 
 
 LABEL_READINGS_FROM_RULES_SQL = "WITH " + MODEL_INPUT_CTE + f""",
