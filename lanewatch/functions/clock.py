@@ -22,10 +22,23 @@ N_BANDS = len(BANDS)
 LAST_SLOT_BEFORE_MIDNIGHT = "23:55:00"
 
 
+# Characters matched by ``\s`` in the pattern (Java regular expressions).
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def clock_parts(c: Column) -> Column:
-    """``[marker, h, m, s]`` of the first clock match, or NULL when there is none."""
+    """``[marker, h, m, s]`` of the first clock match, or NULL when there is none.
+
+    The pattern runs once; the marker is the match's first two characters and the rest
+    is split on ``:`` after trimming the white space (a literal split, no second regex).
+    """
     matched = F.regexp_substr(c, F.lit(CLOCK_PATTERN))
-    return F.split(matched, r"[\s:]+")
+    rest = F.btrim(F.substring(matched, 3, 1 << 20), F.lit(WHITESPACE))
+    return F.concat(F.array(F.substring(matched, 1, 2)), F.split(rest, ":"))
+
+
+def _pad2(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
 
 
 def time_from_parts(parts: Column) -> Column:
@@ -44,7 +57,7 @@ def time_from_parts(parts: Column) -> Column:
         .otherwise(hour)
     )
     valid = hour24.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
-    return F.when(valid, F.format_string("%02d:%02d:%02d", hour24, minute, second))
+    return F.when(valid, F.concat_ws(":", _pad2(hour24), _pad2(minute), _pad2(second)))
 
 
 def normalize_clock(c: Column) -> Column:

@@ -10,7 +10,6 @@ Only the loss statistics (two numbers) and the 16 Q-values ever reach the Spark
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd

@@ -7,7 +7,6 @@ returns; the test suite compares the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lanewatch.operators import detect as D
 from lanewatch.operators import prepare as P
