@@ -10,6 +10,7 @@ from lanewatch.sources.readers import (
     read_event_rules,
     read_lane_feed,
     read_model_input,
+    read_prepared_csv,
     read_raw_csv,
     read_raw_readings,
     read_sim_readings,

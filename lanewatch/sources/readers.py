@@ -243,3 +243,31 @@ def read_model_input(spark: SparkSession, path: str) -> DataFrame:
         *[band_flag(F.col(f"timeint_{k}")).alias(f"band_{k}") for k in range(5)],
         F.col("pred").alias("label"),
     )
+
+
+def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read model-input CSV files (UTF-8, header) under canonical names.
+
+    Features are the three measures, then every ``TimeInt_k`` column present, as
+    ``band_k`` (text flags: ``TRUE`` in any case is 1, anything else 0). Absent band columns
+    become 0 and an absent ``pred`` gives label 0. Values are read as text and cast, so no
+    inference pass runs over the files.
+    """
+    header = spark.read.option("header", True).csv(path).columns
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    raw = spark.read.schema(schema).option("header", True).csv(path)
+    names = {**RAW_FEED_NAMES, "lane": "lane", "LANE": "lane", "date": "date", "DATE": "date"}
+    df = rename_columns(raw, names)
+    bands = []
+    for k in range(5):
+        source = next((c for c in header if c.lower() == f"timeint_{k}"), None)
+        bands.append((band_flag(F.col(source)) if source else F.lit(0.0).cast("float")).alias(f"band_{k}"))
+    label = F.col("pred").try_cast("int") if "pred" in df.columns else F.lit(0)
+    return df.select(
+        F.col("link_id").try_cast("double").cast("long").alias("link_id"),
+        F.col("lane").try_cast("int").alias("lane"),
+        F.to_timestamp_ntz(F.col("date")).alias("ts"),
+        *[F.col(c).try_cast("float").alias(c) for c in ("volume", "speed", "occupancy")],
+        *bands,
+        label.alias("label"),
+    )

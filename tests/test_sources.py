@@ -54,3 +54,19 @@ def test_write_splits_replaces_only_present_splits(spark):
     write_splits(spark.createDataFrame([(9, "test")], "v long, split string"), out)
     got = sorted((r.v, r.split) for r in spark.read.parquet(out).collect())
     assert got == [(1, "train"), (2, "validation"), (9, "test")]
+
+
+def test_prepared_csv_round_trip(spark):
+    from lanewatch.sources.readers import read_prepared_csv
+
+    folder = tempfile.mkdtemp(prefix="lanewatch-prepared-")
+    # made-up model-input rows for the test; only two band columns are present
+    with open(os.path.join(folder, "train.csv"), "w", encoding="utf-8") as out:
+        out.write("LINK_ID,lane,date,VEHS(ALL),SPEEDAVGARITH(ALL),OCCUPRATE(ALL),TimeInt_0,TimeInt_2\n")
+        out.write("35.0,1,2024-03-04 00:05:00,4.5,52.0,1.25,True,FALSE\n")
+        out.write("35.0,2,2024-03-04 10:05:00,,48.0,2.5,yes,true\n")
+    rows = read_prepared_csv(spark, folder).orderBy("lane").collect()
+    assert [r.link_id for r in rows] == [35, 35]
+    assert rows[0].volume == 4.5 and rows[1].volume is None
+    assert [(r.band_0, r.band_1, r.band_2) for r in rows] == [(1.0, 0.0, 0.0), (0.0, 0.0, 1.0)]
+    assert [r.label for r in rows] == [0, 0]
