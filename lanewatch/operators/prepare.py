@@ -293,8 +293,8 @@ def fill_missing_slots(readings: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     on_grid = lanes_only.where(F.unix_seconds(F.col("ts").cast("timestamp")) % slot_seconds == 0)
     span = on_grid.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     firsts = on_grid.groupBy(*keys, "ts").agg(
-        F.min_by(F.struct(*MEASURES), "first_rec_id").alias("_m")
-    ).select(*keys, "ts", *[F.col(f"_m.{c}").alias(c) for c in MEASURES], F.lit(1).alias("_hit"))
+        *[F.min_by(c, "first_rec_id").alias(c) for c in MEASURES], F.lit(1).alias("_hit")
+    )
     lanes = lanes_only.select(*keys).distinct()
     if span["lo"] is None:
         return lanes.select(*keys, F.lit(None).cast("timestamp_ntz").alias("ts"),

@@ -53,6 +53,17 @@ def assign_windows(
     return numbered.withColumn("window", F.explode(window_ids(F.col("_i"), length, stride)))
 
 
+def _at_offset(stride: int, offset: int) -> Column:
+    """True on the row at ``offset`` inside its window (0 = first row)."""
+    return F.col("_i") == F.col("window") * stride + offset
+
+
+def _value_at(c: str, stride: int, offset: int) -> Column:
+    """The value of ``c`` on the row at ``offset``: one row matches, so ``max`` picks it
+    (NULL stays NULL) and the aggregate stays a hash aggregate."""
+    return F.max(F.when(_at_offset(stride, offset), F.col(c)))
+
+
 def feature_vector(features: Sequence[str] = FEATURES) -> Column:
     """``array<float>`` of the features of one row; NULL becomes NaN."""
     return F.array(*[F.coalesce(F.col(c).cast("float"), F.lit(float("nan")).cast("float")) for c in features])
@@ -83,9 +94,9 @@ def sliding_windows(
     aggs = [
         F.count(F.lit(1)).alias("n_rows"),
         F.transform(F.array_sort(F.collect_list(F.struct("_i", "_vec"))), lambda s: s["_vec"]).alias("x"),
-        F.min_by("ts", "_i").alias("start_ts"),
-        F.max_by("ts", "_i").alias("end_ts"),
-        F.max_by(F.struct(*last_cols), "_i").alias("last"),
+        _value_at("ts", stride, 0).alias("start_ts"),
+        _value_at("ts", stride, length - 1).alias("end_ts"),
+        F.struct(*[_value_at(c, stride, length - 1).alias(c) for c in last_cols]).alias("last"),
     ]
     if label_col:
         aggs.append(F.max(row_label(F.col(label_col))).alias("label"))
@@ -105,10 +116,10 @@ def window_labels(
     rows = assign_windows(df, keys, order_by, length, stride)
     out = rows.groupBy(*keys, "window").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max_by(F.struct(*meta_cols), "_i").alias("last"),
+        *[_value_at(c, stride, length - 1).alias(c) for c in meta_cols],
         F.max(row_label(F.col("label"))).alias("label"),
     )
-    return out.where(F.col("_n") == length).select(*keys, "window", "last.*", "label")
+    return out.where(F.col("_n") == length).select(*keys, "window", *meta_cols, "label")
 
 
 def window_spans(
@@ -121,8 +132,8 @@ def window_spans(
     """Per full window: first and last row time and the row count (no arrays built)."""
     rows = assign_windows(df, keys, order_by, length, stride)
     out = rows.groupBy(*keys, "window").agg(
-        F.min_by("ts", "_i").alias("start_ts"),
-        F.max_by("ts", "_i").alias("end_ts"),
+        _value_at("ts", stride, 0).alias("start_ts"),
+        _value_at("ts", stride, length - 1).alias("end_ts"),
         F.count(F.lit(1)).cast("int").alias("n_rows"),
     )
     return out.where(F.col("n_rows") == length).select(*keys, "start_ts", "end_ts", "n_rows")
