@@ -71,9 +71,14 @@ def feature_stats(train_rows: DataFrame) -> dict[str, tuple[float, float]]:
 
 
 def standardize_measures(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
-    """z-score the measures (a zero deviation only centres them)."""
+    """z-score the measures (a zero deviation only centres them).
+
+    A missing measure is imputed at the training mean (z = 0), so one gap does not turn
+    every window containing it into NaN.
+    """
     return df.withColumns({
-        c: ((F.col(c) - F.lit(m)) / F.lit(s if s > 0 else 1.0)).cast("float") for c, (m, s) in stats.items()
+        c: F.coalesce((F.col(c) - F.lit(m)) / F.lit(s if s > 0 else 1.0), F.lit(0.0)).cast("float")
+        for c, (m, s) in stats.items()
     })
 
 
