@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.operators import metrics as M
-from lanewatch.plans.detect_jobs import THRESHOLDS_CTE, confirmed_test
+from lanewatch.plans.detect_jobs import SCORES_CTE, THRESHOLDS_CTE, confirmed_test
 
 CELLS_CTE = THRESHOLDS_CTE + """,
 cells AS (
@@ -133,3 +133,31 @@ def evaluate_link_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.precision_recall_f1(per_link, label="truth", flag="verdict")
 
 
+
+
+# Rank-based ROC area (ties share their average rank) and step-wise average precision of the
+# continuous reconstruction error; NaN and NULL errors are left out.
+ERROR_RANKING_QUALITY_SQL = "WITH " + SCORES_CTE + """,
+t AS (SELECT _err AS s, label FROM scores WHERE split = 'test' AND _err IS NOT NULL),
+r AS (SELECT s, label, rank() OVER (ORDER BY s) + (count(*) OVER (PARTITION BY s) - 1) / 2.0 AS rk FROM t),
+auc AS (
+  SELECT CASE WHEN sum(label) > 0 AND sum(1 - label) > 0
+              THEN (sum(rk) FILTER (WHERE label = 1) - sum(label) * (sum(label) + 1) / 2.0)
+                   / (sum(label) * sum(1 - label)) END AS roc_auc
+  FROM r
+),
+per AS (SELECT s, sum(label) AS pos, count(*) AS n FROM t GROUP BY s),
+cum AS (SELECT s, pos, sum(pos) OVER (ORDER BY s DESC) AS tp, sum(n) OVER (ORDER BY s DESC) AS k FROM per),
+ap AS (SELECT CASE WHEN sum(pos) > 0 THEN sum(pos * tp / k) / sum(pos) END AS average_precision FROM cum)
+SELECT roc_auc, average_precision FROM auc, ap"""
+
+
+def error_ranking_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area and average precision of the reconstruction error itself on test windows:
+    how well the error ranks incident windows above normal ones, whatever the threshold."""
+    from lanewatch.operators.detect import clean_error
+
+    test = confirmed_test(spark, data_dir).withColumn("_err", clean_error())
+    auc = M.roc_auc(test, score="_err").withColumn("_one", F.lit(1))
+    ap = M.average_precision(test, score="_err").withColumn("_one", F.lit(1))
+    return auc.join(ap, "_one").drop("_one")
