@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewatch.operators.ordering import GlobalOrder, global_index, hash_order_key
-from lanewatch.session import checkpoint_dir
+from lanewatch.session import checkpoint_dir, delete_own_path
 
 # Drift states, from below the training mean to beyond three deviations, in order.
 STATES = ("NI_0", "0_1.5", "1.5_3", "3_PI")
@@ -227,6 +227,7 @@ def q_learning(
         fold = _chunk_fold(q.copy(), round_size, alpha, gamma)
         part = stored.where(F.col("_chunk") == chunk).groupBy("_chunk").applyInPandas(fold, Q_SCHEMA)
         q = q_array(part)
+    delete_own_path(spark, path)
     return q_frame(spark, q)
 
 

@@ -17,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.legacy.javaCharsets": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -64,3 +65,10 @@ def output_dir(spark: SparkSession, name: str) -> str:
 def table_path(sf_dir: str, name: str) -> str:
     """Path of the parquet table ``name`` inside a data folder."""
     return os.path.join(sf_dir, f"{name}.parquet")
+
+
+def delete_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created itself in this run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
