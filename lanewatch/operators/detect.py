@@ -154,10 +154,12 @@ def match_rules(df: DataFrame, rules: DataFrame, start_date: str, ts: str = "ts"
 
 
 def label_from_rules(readings: DataFrame, rules: DataFrame, start_date: str = "2024-03-04",
-                     key: str = "first_rec_id") -> DataFrame:
-    """``rule_label`` = largest pred of the rules covering a reading, 0 if none."""
+                     keys: Sequence[str] = ("first_rec_id",)) -> DataFrame:
+    """``rule_label`` = largest pred of the rules covering a reading, 0 if none.
+
+    ``keys`` (with ``ts``) identify a reading."""
     matched = match_rules(readings, rules, start_date)
-    return matched.groupBy(key, "ts").agg(
+    return matched.groupBy(*keys, "ts").agg(
         F.coalesce(F.max("rule_pred"), F.lit(0)).cast("int").alias("rule_label")
     )
 

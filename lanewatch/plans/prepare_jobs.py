@@ -7,6 +7,7 @@ returns; the test suite compares the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewatch.operators import detect as D
 from lanewatch.operators import prepare as P
@@ -346,3 +347,21 @@ def label_readings_from_rules_job(spark: SparkSession, data_dir: str) -> DataFra
     readings = _model_input(spark, data_dir).select("first_rec_id", "link_id", "lane", "ts")
     rules = read_event_rules(spark, path(data_dir, "event_rules"))
     return D.label_from_rules(readings, rules, START_DATE)
+
+
+def feed_model_input_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input built from the detector feed: clean readings on a full 5-minute grid per
+    lane (gaps filled with zeros and marked), float time-band indicators from the slot time,
+    and labels from the incident rules covering each slot."""
+    checkpoint_dir(spark)
+    grid = P.fill_missing_slots(_model_input(spark, data_dir).checkpoint())
+    banded = grid.withColumn("time", F.date_format("ts", "HH:mm:ss"))
+    banded = P.with_time_bands(banded, dtype="float").drop("band", "time")
+    keys = ["node_id", "link_id", "lane"]
+    rules = read_event_rules(spark, path(data_dir, "event_rules"))
+    labels = D.label_from_rules(banded.select(*keys, "ts"), rules, START_DATE, keys=keys)
+    out = banded.join(labels, [*keys, "ts"], "left")
+    return out.select(
+        "node_id", "link_id", "lane", "ts", *P.MEASURES, *P.BAND_COLS,
+        F.coalesce("rule_label", F.lit(0)).alias("label"), "filled",
+    )

@@ -331,3 +331,19 @@ def test_fill_missing_slots(spark):
 def test_clock_hour_helper(spark):
     df = spark.createDataFrame([("07:05:00",)], "t string")
     assert df.select(clock_hour(F.col("t"))).first()[0] == 7
+
+
+def test_feed_model_input_is_a_full_labelled_grid(spark):
+    import os
+
+    from lanewatch.plans import prepare_jobs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    df = prepare_jobs.feed_model_input_job(spark, folder).cache()
+    lanes = df.select("node_id", "link_id", "lane").distinct().count()
+    slots = df.select("ts").distinct().count()
+    assert df.count() == lanes * slots
+    assert df.where("band_0 + band_1 + band_2 + band_3 + band_4 != 1").count() == 0
+    labelled = prepare_jobs.label_readings_from_rules_job(spark, folder).where("rule_label = 1").count()
+    assert (labelled == 0) == (df.where("label = 1").count() == 0)
+    df.unpersist()
