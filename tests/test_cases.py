@@ -207,6 +207,9 @@ def test_curve_metrics_against_brute_force(spark):
         ap += gain * tp / sel.sum()
     assert M.roc_auc(df, score="s", n_buckets=7).first()[0] == pytest.approx(auc)
     assert M.average_precision(df, score="s", n_buckets=7).first()[0] == pytest.approx(ap)
+    # Many small buckets: the bucket count grows with the distinct scores.
+    assert M.roc_auc(df, score="s", n_buckets=2, rows_per_bucket=3).first()[0] == pytest.approx(auc)
+    assert M.average_precision(df, score="s", n_buckets=2, rows_per_bucket=3).first()[0] == pytest.approx(ap)
 
 
 def test_loss_statistics(spark):
