@@ -38,12 +38,17 @@ SEED = 0
 
 
 MIN_BATCHES_PER_SHARD = 16
+# Every shard sends one model with its Adam moments (about 18 MB) to the averaging step
+# each epoch; this bounds that traffic on large clusters. Shards stream their windows, so
+# a large shard needs time, not memory.
+MAX_SHARDS = 256
 
 
 def _shards(spark: SparkSession, n_windows: int, batch_size: int = 32) -> int:
-    """Shards for model averaging: at most one per core, each with >= 16 batches of data."""
+    """Shards for model averaging: at most one per core (and MAX_SHARDS), each with at
+    least 16 batches of data."""
     by_data = max(1, n_windows // (batch_size * MIN_BATCHES_PER_SHARD))
-    return max(1, min(spark.sparkContext.defaultParallelism, by_data))
+    return max(1, min(spark.sparkContext.defaultParallelism, MAX_SHARDS, by_data))
 
 
 def split_rows(spark: SparkSession, data_dir: str, train: float = 0.7, validation: float = 0.2) -> DataFrame:
