@@ -194,8 +194,12 @@ def adapt_model_to_drift_job(spark: SparkSession, data_dir: str, episodes: int =
     params = trained_weights(spark, data_dir)
     stats = spark.read.parquet(f"{_weights_dir(spark, data_dir)}/loss_stats")
     mean, std = R.collect_stats(stats)
-    val = model_windows(spark, data_dir).where(F.col("split") == "validation")
-    best, q, log, _ = A.adapt_model(val, params, mean, std, CFG, episodes=episodes)
+    checkpoint_dir(spark)
+    val = model_windows(spark, data_dir).where(F.col("split") == "validation").checkpoint()
+    # Batches of an episode run in parallel shards (weights averaged per episode) once there
+    # are enough of them; a single shard is the step-by-step recurrence.
+    shards = _shards(spark, val.count())
+    best, q, log, _ = A.adapt_model(val, params, mean, std, CFG, episodes=episodes, n_shards=shards)
     job = "adapt_model_to_drift"
     MO.weights_frame(spark, best).write.mode("overwrite").parquet(f"{output_dir(spark, job)}/weights")
     persist_table(log, job, "transitions")
