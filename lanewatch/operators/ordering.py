@@ -89,8 +89,9 @@ class GlobalOrder:
     def with_index(self, df: DataFrame, name: str = "_idx") -> DataFrame:
         """Add the 0-based position of each row (per ``partition_by`` key).
 
-        Bucket sizes are read from the same windowed plan, so the shuffle feeding the window
-        is computed once and reused by the summary.
+        Bucket sizes come from the same windowed plan. Column pruning narrows the summary's
+        branch to the order and bucket columns, so its second pass over the input reads and
+        shuffles only those, not whole rows.
         """
         win = df.withColumn("_bucket_rn", F.row_number().over(self._inner()))
         counts = win.groupBy(*self.keys, BUCKET).agg(F.max("_bucket_rn").alias("_bucket_rows"))
