@@ -26,17 +26,24 @@ LAST_SLOT_BEFORE_MIDNIGHT = "23:55:00"
 WHITESPACE = " \t\n\r\f\u000b"
 
 
-def clock_parts(c: Column) -> Column:
-    """``[marker, h, m, s]`` of the first clock match, or NULL when there is none.
+def clock_match(c: Column) -> Column:
+    """The first clock match in the text (marker, white space, h:m:s), or NULL."""
+    return F.regexp_substr(c, F.lit(CLOCK_PATTERN))
 
-    The pattern runs once; the marker is the match's first two characters and the rest
-    is split on ``:`` after trimming the white space (a literal split, no second regex).
-    """
-    matched = F.regexp_substr(c, F.lit(CLOCK_PATTERN))
+
+def parts_of_match(matched: Column) -> Column:
+    """``[marker, h, m, s]`` of a ``clock_match``: the marker is the match's first two
+    characters and the rest is split on ``:`` after trimming the white space (a literal
+    split, no second regex)."""
     rest = F.btrim(F.substring(matched, 3, 1 << 20), F.lit(WHITESPACE))
     return F.concat(F.array(F.substring(matched, 1, 2)), F.split(rest, ":"))
 
 
+def clock_parts(c: Column) -> Column:
+    """``[marker, h, m, s]`` of the first clock match, or NULL when there is none."""
+    return parts_of_match(clock_match(c))
+
+
 def _pad2(c: Column) -> Column:
     return F.lpad(c.cast("string"), 2, "0")
 

@@ -16,7 +16,8 @@ from lanewatch.functions.clock import (
     LAST_SLOT_BEFORE_MIDNIGHT,
     band_indicators,
     clock_hour,
-    clock_parts,
+    clock_match,
+    parts_of_match,
     is_rollover,
     time_from_parts,
     time_band,
@@ -53,11 +54,14 @@ def canonical_feed(feed: DataFrame) -> DataFrame:
 def parse_times(df: DataFrame, text_col: str = "agg_time", out: str = "time") -> DataFrame:
     """Add ``time`` (``HH:MM:SS`` or NULL) parsed from the clock text.
 
-    The pattern is matched once per row into a parts array; the time is then built from
-    the parts (a separate projection, so the regex is not re-evaluated per reference).
+    The pattern is matched once per row, then split into parts, then the time is built
+    from the parts. Each step is its own projection: the optimizer keeps a costly
+    expression that is referenced twice in its own projection instead of inlining (and
+    re-evaluating) it, so the regex runs once per row.
     """
-    parts = df.withColumn("_clock_parts", clock_parts(F.col(text_col)))
-    return parts.withColumn(out, time_from_parts(F.col("_clock_parts"))).drop("_clock_parts")
+    matched = df.withColumn("_clock_match", clock_match(F.col(text_col)))
+    parts = matched.withColumn("_clock_parts", parts_of_match(F.col("_clock_match")))
+    return parts.withColumn(out, time_from_parts(F.col("_clock_parts"))).drop("_clock_match", "_clock_parts")
 
 
 def number_days(
