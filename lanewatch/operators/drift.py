@@ -10,6 +10,7 @@ Only the loss statistics (two numbers) and the 16 Q-values ever reach the Spark
 from __future__ import annotations
 
 import math
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -245,8 +246,7 @@ def _chunk_fold(q_in: np.ndarray, round_size: int, alpha: float, gamma: float):
 
 
 def _scratch_table(spark: SparkSession, name: str) -> str:
-    import uuid
-
+    """A new folder under the checkpoint folder, unique to this call."""
     return f"{checkpoint_dir(spark).rstrip('/')}/lanewatch-{name}-{uuid.uuid4().hex}"
 
 
