@@ -10,7 +10,18 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewatch.llm import bpe, language_id, line_dedup, pseudonyms, quality, secret_scan
+from lanewatch.llm import (
+    bpe,
+    decontaminate,
+    language_id,
+    line_dedup,
+    lm_score,
+    near_dedup,
+    pseudonyms,
+    quality,
+    repeated_spans,
+    secret_scan,
+)
 from lanewatch.session import table_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -61,3 +72,25 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return language_id.language_report(read_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document stand in long strings that occur elsewhere too."""
+    return repeated_spans.repeat_report(spark, read_table(spark, data_dir, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(spark, read_table(spark, data_dir, "documents"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable each document is from all others."""
+    return lm_score.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain passages of benchmark items, and which."""
+    return decontaminate.find_leaks(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )

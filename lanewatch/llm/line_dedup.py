@@ -105,29 +105,32 @@ class LineRuns:
         )
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS):
-            part = batch.slice(start, ROWS)
-            ids, texts, drops = (part.column(i).to_pylist() for i in range(3))
-            kept, n_lines, n_dropped = [], [], []
-            for text, drop in zip(texts, drops):
-                lines = (text or "").split("\n")
-                n_lines.append(len(lines))
-                if drop:
-                    gone = set(drop)
-                    lines = [x for x in lines if _hash(line_key(x)) not in gone]
-                n_dropped.append(n_lines[-1] - len(lines))
-                kept.append("\n".join(lines))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(ids, pa.int64()),
-                    pa.array(kept, pa.string()),
-                    pa.array(n_lines, pa.int64()),
-                    pa.array(n_dropped, pa.int64()),
-                ],
-                names=["doc_id", "text", "n_lines", "n_dropped"],
-            )
+def _rewrite(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the lines listed in ``gone``, plus ``_lines`` and ``_dropped``."""
+    at = docs.columns.index("text")
+    joined = docs.join(gone, docs["doc_id"] == gone["_doc"], "left").drop("_doc")
+    names = [*docs.columns, "_lines", "_dropped"]
+
+    def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                columns = list(batch.slice(start, ROWS).columns)
+                drops = columns.pop().to_pylist()
+                kept, n_lines, n_dropped = [], [], []
+                for text, drop in zip(columns[at].to_pylist(), drops):
+                    lines = (text or "").split("\n")
+                    n_lines.append(len(lines))
+                    if drop:
+                        hashes = set(drop)
+                        lines = [x for x in lines if _hash(line_key(x)) not in hashes]
+                    n_dropped.append(n_lines[-1] - len(lines))
+                    kept.append("\n".join(lines))
+                columns[at] = pa.array(kept, pa.string())
+                columns += [pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
+    return joined.mapInArrow(without, f"{schema}, _lines long, _dropped long")
 
 
 def drop_repeated_lines(
@@ -137,17 +140,17 @@ def drop_repeated_lines(
     min_docs: int = 3,
     batches: int = 4,
 ) -> DataFrame:
-    """Return (doc_id, text, n_lines, n_dropped) with repeated lines removed.
+    """``docs`` with repeated lines removed, plus ``_lines`` (before) and ``_dropped``.
 
     A line whose key has ``min_chars`` code points or more and stands in ``min_docs`` documents
     or more stays only in the document with the largest ``doc_id``. A null or empty text is one
     empty line. Rows that share a ``doc_id`` count as documents of their own and keep or lose a
     line together; rows with a null ``doc_id`` never lose lines. An empty table gives an empty
-    table. Columns other than ``doc_id`` and ``text`` are not read. Documents are indexed in
-    ``batches`` shares; the result doesn't depend on how many.
+    table. All other columns pass through. Documents are indexed in ``batches`` shares; the result
+    doesn't depend on how many.
     """
     scratch = Scratch(spark, "line-runs")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     share = F.pmod(F.xxhash64("doc"), F.lit(batches)).cast("int")
     lines = scratch.write(line_hashes(texts, min_chars).withColumn("share", share), "share")
     runs = LineRuns(scratch)
@@ -157,18 +160,17 @@ def drop_repeated_lines(
     gone = (
         lines.join(repeated, "line")
         .where(F.col("doc") != F.col("top"))
-        .groupBy("doc")
-        .agg(F.collect_list("line").alias("gone"))
-    )
-    return (
-        texts.join(gone, F.col("doc_id") == F.col("doc"), "left")
-        .select("doc_id", "text", "gone")
-        .mapInArrow(_without, "doc_id long, text string, n_lines long, n_dropped long")
+        .groupBy(F.col("doc").alias("_doc"))
+        .agg(F.collect_list("line").alias("_gone"))
     )
+    return _rewrite(docs, gone)
 
 
 def line_report(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Per document: lines before, lines dropped, and a digest of the text that stays."""
-    return drop_repeated_lines(spark, docs).select(
-        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    return drop_repeated_lines(spark, docs.select("doc_id", "text")).select(
+        "doc_id",
+        F.col("_lines").alias("n_lines"),
+        F.col("_dropped").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
     )
