@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from lanewatch.llm.scratch import Scratch
 
 LENGTH = 200
-#: Bytes of the runs whose hashes choose the anchor.
-RUN = 24
+#: Bytes of the runs whose hashes choose the anchor; long enough to seldom repeat by chance.
+RUN = 48
 #: Bytes of a text that are looked at together.
 PIECE = 1 << 20
 #: Bytes of segments that one suffix array holds; anchors with more segments go by fingerprints.
@@ -47,9 +47,9 @@ def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = _words(data)
     runs = len(data) - RUN + 1
     with np.errstate(over="ignore"):
-        mixed = words[:runs] * np.uint64(0x9E3779B97F4A7C15)
-        for at, factor in ((8, 0xC2B2AE3D27D4EB4F), (16, 0x165667B19E3779F9)):
-            mixed = (mixed ^ (mixed >> np.uint64(29))) + words[at : at + runs] * np.uint64(factor)
+        mixed = np.zeros(runs, np.uint64)
+        for at in range(0, RUN, 8):
+            mixed = (mixed ^ (mixed >> np.uint64(29)) ^ words[at : at + runs]) * np.uint64(0x9E3779B97F4A7C15)
         mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     low = np.uint64((1 << 24) - 1)
     least = (mixed & ~low) | np.arange(runs, dtype=np.uint64)
