@@ -3,8 +3,8 @@
 ProbMinHash: each shingle sends arrivals of a Poisson process whose rate is its number of
 occurrences to random registers; a register keeps its earliest arrival, and a shingle stops once
 it can no longer be earliest anywhere. Two texts agree in a register with the probability Jaccard
-similarity of their shingles. Registers are banded into buckets, members of a bucket are compared
-by their signatures, and the pairs that remain are verified exactly on the texts.
+similarity of their shingles. Registers are banded into buckets, each bucket is
+connected by its most similar pairs, and those are verified exactly on the texts.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ BANDS, BAND_ROWS = 24, 5
 REGISTERS = BANDS * BAND_ROWS
 #: Four standard errors of the similarity estimated from all registers, at 0.8.
 SLACK = 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
-#: A member this similar to a leader follows it: its other links are found through the leader.
-FOLLOW = SIMILARITY + SLACK / 2
+#: Members that a newcomer is paired with while a bucket is connected.
+PARTNERS = 5
 #: Larger buckets are first compared in shares of about this many members.
 BUCKET_SHARE = 2048
 ROWS = 500
@@ -120,48 +120,45 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(ids: np.ndarray, registers: np.ndarray) -> tuple[list[tuple[int, int]], list[int]]:
-    """Candidate pairs of one bucket, and the positions of its leaders.
+    """Candidate pairs that connect one bucket, and the position of one member per cluster.
 
-    Each leader is compared with all members that don't follow an earlier one. Followers are near
-    their leader, so by the triangle inequality a member too far from the leader can't be
-    linked to a follower; members in between are compared with the followers themselves.
+    A spanning tree grows by the member that looks most similar to any inside (Prim's method), so
+    whatever similar pairs connect, the tree connects too. Each member is paired with its
+    ``PARTNERS`` most similar members inside, in case the estimate misjudges some of them.
     """
-    pairs, leaders = [], []
-    rest = np.arange(len(ids))
-    while len(rest):
-        leader, others = rest[0], rest[1:]
-        leaders.append(leader)
-        near = (registers[others] == registers[leader]).mean(axis=1)
-        pairs += [(ids[leader], ids[o]) for o in others[near >= SIMILARITY - SLACK]]
-        following = near >= FOLLOW
-        followers = others[following]
-        shell = others[~following & (near >= SIMILARITY - (1 - FOLLOW) - 2 * SLACK)]
-        for o in shell if len(followers) else ():
-            for at in range(0, len(followers), 256):
-                block = followers[at : at + 256]
-                alike = (registers[block] == registers[o]).mean(axis=1)
-                if alike.max() >= SIMILARITY - SLACK:
-                    pairs += [(ids[o], ids[f]) for f in block[alike >= SIMILARITY - SLACK]]
-                    if alike.max() >= FOLLOW:
-                        break
-        rest = others[~following]
-    return pairs, leaders
+    pairs, heads = [], []
+    best = np.full(len(ids), -1.0)
+    inside, outside = np.empty(0, np.int64), np.arange(len(ids))
+    while len(outside):
+        pick = best[outside].argmax()
+        new, outside = outside[pick], np.delete(outside, pick)
+        if best[new] < SIMILARITY:
+            heads.append(new)
+        if best[new] >= SIMILARITY - SLACK:
+            near = (registers[inside] == registers[new]).mean(axis=1)
+            chosen = np.argsort(-near, kind="stable")[:PARTNERS]
+            pairs += [(ids[new], ids[inside[i]]) for i in chosen if near[i] >= SIMILARITY - SLACK]
+        near = (registers[outside] == registers[new]).mean(axis=1)
+        best[outside] = np.maximum(best[outside], near)
+        inside = np.append(inside, new)
+    return pairs, heads
 
 
 def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare sorted (bucket, part, doc, registers) rows bucket by bucket.
 
-    Gives (bucket, doc, other) for pairs, and (bucket, doc, null) for leaders of a bucket's part.
+    Gives (bucket, doc, other) for pairs, and (bucket, doc, null) for one member of each cluster in
+    a part of a bucket.
     """
     held: list[tuple] = []
 
     def done() -> Iterator[pa.RecordBatch]:
         ids = np.array([r[2] for r in held])
         marks = np.frombuffer(b"".join(r[3] for r in held), np.uint8).reshape(len(held), -1)
-        pairs, leaders = _compare(ids, marks)
+        pairs, heads = _compare(ids, marks)
         rows = [(int(a), int(b)) for a, b in pairs]
         if held[0][1] >= 0:
-            rows += [(int(ids[i]), None) for i in leaders]
+            rows += [(int(ids[i]), None) for i in heads]
         if rows:
             yield pa.RecordBatch.from_arrays(
                 [
@@ -216,7 +213,7 @@ def _candidates(scratch: Scratch, unique: DataFrame) -> DataFrame:
     shares = F.ceil(F.col("members") / BUCKET_SHARE)
     members = (
         rows.join(sizes, "bucket")
-        .withColumn("part", F.when(shares > 1, F.pmod(F.xxhash64("doc"), shares)).otherwise(-1))
+        .withColumn("part", F.when(shares > 1, F.pmod(F.xxhash64("doc", "bucket"), shares)).otherwise(-1))
         .join(unique.select("doc", "registers"), "doc")
         .select("bucket", "part", "doc", "registers")
     )
@@ -227,22 +224,21 @@ def _candidates(scratch: Scratch, unique: DataFrame) -> DataFrame:
         return scratch.write(dealt.mapInArrow(_bucket_pairs, schema))
 
     first = compare(members)
-    leaders = (
+    heads = (
         first.where("other is null")
         .join(unique.select("doc", "registers"), "doc")
         .select("bucket", F.lit(-1).cast("long").alias("part"), "doc", "registers")
     )
-    found = first.where("other is not null").unionByName(compare(leaders))
+    found = first.where("other is not null").unionByName(compare(heads))
     return found.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, class_id, links): each document's group of near-duplicates.
+    """(doc_id, class_id): each document's group of near-duplicates.
 
     Two texts are linked if the probability Jaccard similarity of their five-word shingles,
     weighted by occurrences, is at least ``similarity``; classes are what links connect, named by
-    their smallest ``doc_id``. ``links`` counts a text's verified links to different texts. Words
-    are lower-cased and split at white space. Texts with the same words are copies and share a
+    their smallest ``doc_id``. Words are lower-cased and split at white space. Texts with the same words are copies and share a
     class, so all null, empty and blank texts form one. Repeated rows stay repeated, rows with a
     null ``doc_id`` get a null class, and columns other than ``doc_id`` and ``text`` are not read.
     """
@@ -274,18 +270,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
         .where(F.col("similarity") >= similarity)
     )
     classes = connected_components(scratch, links.select("a", "b"))
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    named = (
-        first.join(classes.withColumnRenamed("node", "first"), "first", "left")
-        .join(degree.withColumnRenamed("node", "first"), "first", "left")
-        .select(
-            "copy",
-            F.coalesce("component", "first").alias("class_id"),
-            F.coalesce("links", F.lit(0)).cast("long").alias("links"),
-        )
+    named = first.join(classes.withColumnRenamed("node", "first"), "first", "left").select(
+        "copy", F.coalesce("component", "first").alias("class_id")
     )
-    whole = sketches.join(named, "copy").select(F.col("doc").alias("doc_id"), "class_id", "links")
-    missing = docs.where("doc_id is null").select(
-        F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("class_id"), F.lit(0).cast("long").alias("links")
+    whole = sketches.join(named, "copy").select(F.col("doc").alias("doc_id"), "class_id")
+    nameless = docs.where("doc_id is null").select(
+        F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("class_id")
     )
-    return whole.unionByName(missing)
+    return whole.unionByName(nameless)
