@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 BACKOFF = 0.4
 #: Documents in a block, on average.
 BLOCK_DOCS = 512
+#: Bits of an n-gram's hash beyond those that count the corpus: one in a million meets another.
+SPARE_BITS = 20
 #: Key under which every block counts its words.
 ALL_WORDS = np.uint64(0)
 
@@ -31,7 +33,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compressed integers, stored byte plane by byte plane; sorted keys share their high bytes."""
+    """Compressed integers, stored byte plane by byte plane, as high bytes are mostly 0."""
     planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
@@ -45,7 +47,7 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
 class BlockGrams:
     """Hashed one-, two- and three-word grams that end at each word of a block of texts."""
 
-    def __init__(self, texts: list[str | None]):
+    def __init__(self, texts: list[str | None], key_bits: int):
         words = [(t or "").encode("utf-8", "replace").split() for t in texts]
         self.sizes = np.array([len(w) for w in words])
         self.doc = np.repeat(np.arange(len(words)), self.sizes)
@@ -56,7 +58,7 @@ class BlockGrams:
         two = _mix(one[self.ends[1] - 1] * np.uint64(3) + one[self.ends[1]])
         last = self.ends[2]
         three = _mix(_mix(one[last - 2] * np.uint64(5) + one[last - 1]) + one[last] * np.uint64(7))
-        everything = np.concatenate([[ALL_WORDS], one, two, three])
+        everything = np.concatenate([[ALL_WORDS], one, two, three]) >> np.uint64(64 - key_bits)
         self.keys, self.inverse = np.unique(everything, return_inverse=True)
         self.counts = np.bincount(self.inverse, minlength=len(self.keys))
         self.counts[self.inverse[0]] += len(flat) - 1
@@ -99,9 +101,9 @@ class BlockGrams:
         return sums / np.maximum(self.sizes, 1)
 
 
-def _parts(keys: np.ndarray, bits: int) -> np.ndarray:
+def _parts(keys: np.ndarray, key_bits: int, bits: int) -> np.ndarray:
     """Where each part's keys begin and end among sorted keys."""
-    firsts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    firsts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(key_bits - bits)
     return np.append(np.searchsorted(keys, firsts), len(keys))
 
 
@@ -118,28 +120,30 @@ def score_documents(docs: DataFrame, part_bits: int | None = None) -> DataFrame:
     """
     spark = docs.sparkSession
     bits = part_bits or int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
-    blocks = max(1, docs.count() // BLOCK_DOCS)
+    size = docs.agg(F.count("*").alias("docs"), F.sum(F.length("text")).alias("chars")).first()
+    blocks = max(1, size["docs"] // BLOCK_DOCS)
+    key_bits = min(64, max(bits, (size["chars"] or 0).bit_length()) + SPARE_BITS)
     block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", block.alias("block")
     ).repartition("block")
 
     def send(table: pa.Table) -> pa.Table:
-        grams = BlockGrams(table.column("text").to_pylist())
-        cuts = _parts(grams.keys, bits)
+        grams = BlockGrams(table.column("text").to_pylist(), key_bits)
+        cuts = _parts(grams.keys, key_bits, bits)
         full = np.flatnonzero(np.diff(cuts))
         pieces = [slice(cuts[p], cuts[p + 1]) for p in full]
         return pa.table(
             {
                 "part": pa.array(full, pa.int64()),
                 "block": pa.array([table.column("block")[0].as_py()] * len(full), pa.int64()),
-                "keys": pa.array([_pack(grams.keys[s]) for s in pieces], pa.binary()),
+                "keys": pa.array([_pack(np.diff(grams.keys[s], prepend=np.uint64(0))) for s in pieces], pa.binary()),
                 "counts": pa.array([_pack(grams.counts[s].astype("<u4")) for s in pieces], pa.binary()),
             }
         )
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [_unpack(k, np.uint64) for k in table.column("keys").to_pylist()]
+        keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in table.column("keys").to_pylist()]
         counts = np.concatenate([_unpack(c, np.uint32) for c in table.column("counts").to_pylist()])
         _, inverse = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(inverse, counts)[inverse].astype(np.uint64)
@@ -153,7 +157,7 @@ def score_documents(docs: DataFrame, part_bits: int | None = None) -> DataFrame:
         )
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = BlockGrams(rows.column("text").to_pylist())
+        grams = BlockGrams(rows.column("text").to_pylist(), key_bits)
         ordered = answers.sort_by("part").column("totals").to_pylist()
         totals = np.concatenate([_unpack(t, np.uint64) for t in ordered]).astype(float)
         return pa.table(
