@@ -35,7 +35,7 @@ def parts_of_match(matched: Column) -> Column:
     """``[marker, h, m, s]`` of a ``clock_match``: the marker is the match's first two
     characters and the rest is split on ``:`` after trimming the white space (a literal
     split, no second regex)."""
-    rest = F.btrim(F.substring(matched, 3, 1 << 20), F.lit(WHITESPACE))
+    rest = F.btrim(matched.substr(F.lit(3), F.length(matched)), F.lit(WHITESPACE))
     return F.concat(F.array(F.substring(matched, 1, 2)), F.split(rest, ":"))
 
 

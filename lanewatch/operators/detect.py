@@ -103,9 +103,8 @@ RULE_BUCKET_SECONDS = 3600
 
 def seconds_since(ts: str, start_date: str):
     """Whole seconds from ``start_date`` 00:00 to a TIMESTAMP_NTZ column."""
-    return F.unix_seconds(F.col(ts).cast("timestamp")) - F.unix_seconds(
-        F.to_timestamp(F.lit(f"{start_date} 00:00:00"))
-    )
+    start = F.lit(f"{start_date} 00:00:00").cast("timestamp_ntz")
+    return (F.col(ts).cast("timestamp_ntz") - start).cast("interval second").cast("long")
 
 
 def rule_buckets(rules: DataFrame, bucket_seconds: int = RULE_BUCKET_SECONDS) -> DataFrame:

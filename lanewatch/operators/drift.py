@@ -245,6 +245,39 @@ def _chunk_fold(q_in: np.ndarray, round_size: int, alpha: float, gamma: float):
     return fold
 
 
+def round_sums(transitions: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """What one Q-learning round per episode needs from each (episode, state, action).
+
+    A round's targets use the table as it was at the round's start, so a cell's visits add up:
+    each counts ``alpha`` times (1 - alpha) per later visit. Given are the visits, the weighted
+    rewards, and the weight that goes to each next state.
+    """
+    cell = ["episode", "state", "action"]
+    order = GlobalOrder(transitions.withColumn("_back", -F.col("step")), ["_back"], partition_by=cell)
+    ranked = order.finish(order.with_index(order.df, "_later"))
+    weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), F.col("_later"))
+    return ranked.groupBy(*cell).agg(
+        F.count("*").alias("visits"),
+        F.sum(weight * F.col("reward")).alias("reward"),
+        *[F.sum(F.when(F.col("next_state") == s, weight).otherwise(0.0)).alias(f"to_{i}") for i, s in enumerate(STATES)],
+    )
+
+
+def fold_rounds(sums: DataFrame, q: np.ndarray, alpha: float = ALPHA, gamma: float = GAMMA) -> np.ndarray:
+    """The Q-table after the rounds in ``sums``; at most 16 rows per episode reach the driver."""
+    rounds: dict[int, list] = {}
+    for row in sums.collect():
+        rounds.setdefault(row["episode"], []).append(row)
+    for episode in sorted(rounds):
+        best, new = q.max(axis=1), q.copy()
+        for row in rounds[episode]:
+            at = STATES.index(row["state"]), ACTIONS.index(row["action"])
+            ahead = sum(row[f"to_{i}"] * value for i, value in enumerate(best))
+            new[at] = (1 - alpha) ** row["visits"] * q[at] + row["reward"] + gamma * ahead
+        q = new
+    return q
+
+
 def _scratch_table(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint folder, unique to this call."""
     return f"{checkpoint_dir(spark).rstrip('/')}/lanewatch-{name}-{uuid.uuid4().hex}"

@@ -289,24 +289,29 @@ def fill_missing_slots(readings: DataFrame, keys: Sequence[str] = SERIES_KEYS,
                        slot_seconds: int = SLOT_SECONDS) -> DataFrame:
     """One row per lane and slot of the whole span; missing slots get zeros, ``filled`` = 1.
 
-    Readings off the slot grid are dropped; of several readings in a slot the one with the
+    The span runs from the first slot at or after the earliest reading to the last slot at or
+    before the latest one. Readings off the slot grid are dropped; of several readings in a slot the one with the
     smallest ``first_rec_id`` wins. The slot grid is generated per lane (``explode`` of a
     sequence, no join), then left-joined to the readings on lane and time.
     """
     lanes_only = readings.where(F.col("lane").isNotNull())
-    on_grid = lanes_only.where(F.unix_seconds(F.col("ts").cast("timestamp")) % slot_seconds == 0)
-    span = on_grid.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    second = (F.col("ts") - origin).cast("interval second").cast("long")
+    on_grid = lanes_only.where(second % slot_seconds == 0)
+    span = lanes_only.agg(
+        F.ceil(F.min(second) / slot_seconds).alias("lo"), F.floor(F.max(second) / slot_seconds).alias("hi")
+    ).first()
     firsts = on_grid.groupBy(*keys, "ts").agg(
         *[F.min_by(c, "first_rec_id").alias(c) for c in MEASURES], F.lit(1).alias("_hit")
     )
     lanes = lanes_only.select(*keys).distinct()
-    if span["lo"] is None:
+    if span["lo"] is None or span["lo"] > span["hi"]:
         return lanes.select(*keys, F.lit(None).cast("timestamp_ntz").alias("ts"),
                             *[F.lit(0.0).alias(c) for c in MEASURES], F.lit(1).alias("filled")).limit(0)
     grid = lanes.withColumn(
         "ts",
-        F.explode(F.sequence(F.lit(span["lo"]), F.lit(span["hi"]), F.expr(f"INTERVAL {slot_seconds} SECONDS"))),
-    )
+        F.explode(F.sequence(F.lit(span["lo"]).cast("long"), F.lit(span["hi"]).cast("long"))),
+    ).withColumn("ts", origin + F.make_dt_interval(secs=F.col("ts") * slot_seconds))
     joined = grid.join(firsts, [*keys, "ts"], "left")
     return joined.select(
         *keys,

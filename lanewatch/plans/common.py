@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.session import output_dir, table_path
 from lanewatch.sources.writers import write_splits, write_table
@@ -14,23 +17,24 @@ def path(data_dir: str, name: str) -> str:
     return table_path(data_dir, name)
 
 
+def _new_folder(spark: SparkSession, job: str, table: str) -> str:
+    """A folder of this call's own, so that no run replaces or mixes with another's result."""
+    return f"{output_dir(spark, job)}/{table}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+
+
 def persist_table(df: DataFrame, job: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``table`` of ``job`` in the output folder and return it read back.
+    """Write ``df`` to a new folder of ``table`` of ``job`` and return it read back.
 
     Reading the written table back cuts the lineage: later actions start from the stored
-    result instead of recomputing the job.
+    result instead of recomputing the job. Folder names begin with the time of writing.
     """
-    spark = df.sparkSession
-    out = f"{output_dir(spark, job)}/{table}"
+    out = _new_folder(df.sparkSession, job, table)
     write_table(df, out, partition_by=partition_by)
-    return spark.read.parquet(out).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(out).select(*df.columns)
 
 
 def persist_splits(df: DataFrame, job: str, table: str) -> DataFrame:
-    """Write one partition per split (replacing only those splits) and read back."""
-    spark = df.sparkSession
-    out = f"{output_dir(spark, job)}/{table}"
+    """Write one partition per split to a new folder and return exactly these rows."""
+    out = _new_folder(df.sparkSession, job, table)
     write_splits(df, out)
-    return spark.read.parquet(out).select(*df.columns)
-
-
+    return df.sparkSession.read.schema(df.schema).parquet(out).select(*df.columns)

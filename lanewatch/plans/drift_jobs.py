@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lanewatch.operators import drift as R
 from lanewatch.plans.common import path, persist_table
-from lanewatch.operators.detect import clean_error
 from lanewatch.plans.detect_jobs import scores
 from lanewatch.sources.readers import read_train_losses, read_tune_trials
 
@@ -134,6 +133,12 @@ def q_values_in_rounds_job(spark: SparkSession, data_dir: str, round_size: int =
     return R.q_learning(transitions(spark, data_dir), round_size=round_size)
 
 
+def q_values_by_episode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Q-table learned in one round per episode, from one distributed aggregate of the log."""
+    q = R.fold_rounds(R.round_sums(transitions(spark, data_dir)), R.zero_q())
+    return R.q_frame(spark, q)
+
+
 def greedy_policy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best action of every drift state under the final Q-table."""
     return R.greedy_policy(q_values_job(spark, data_dir))
@@ -157,14 +162,17 @@ def choose_actions_job(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 
 BATCH_LOSSES_SQL = """
 WITH v AS (SELECT DISTINCT * FROM window_scores
-           WHERE split = 'validation' AND recon_error IS NOT NULL AND NOT isnan(recon_error)),
+           WHERE split = 'validation' AND recon_error IS NOT NULL),
 n AS (SELECT *, (row_number() OVER (ORDER BY window_id) - 1) // 32 AS batch_id FROM v)
 SELECT batch_id, count(*) AS n_windows, avg(recon_error) AS loss FROM n GROUP BY batch_id"""
 
 
 def batch_losses_job(spark: SparkSession, data_dir: str, size: int = R.BATCH_SIZE) -> DataFrame:
-    """Loss of each validation batch (windows numbered by id, batches of 32)."""
-    val = scores(spark, data_dir).where((F.col("split") == "validation") & clean_error().isNotNull())
+    """Loss of each validation batch (windows numbered by id, batches of 32).
+
+    A window whose error isn't a number keeps its place, and makes its batch's loss NaN too.
+    """
+    val = scores(spark, data_dir).where((F.col("split") == "validation") & F.col("recon_error").isNotNull())
     return R.batch_losses(val.distinct(), size)
 
 

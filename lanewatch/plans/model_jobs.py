@@ -27,8 +27,9 @@ from lanewatch.operators import prepare as P
 from lanewatch.operators import windows as W
 from lanewatch.plans.common import START_DATE, path, persist_table
 from lanewatch.plans.detect_jobs import split_scores
+from lanewatch.plans.drift_jobs import q_values_by_episode_job
 from lanewatch.plans.window_jobs import ORDER_COLS, model_rows
-from lanewatch.session import output_dir
+from lanewatch.session import output_dir, path_exists
 from lanewatch.sources.readers import read_lane_feed
 
 CFG = N.Config()
@@ -37,18 +38,9 @@ LEARNING_RATE = 1e-3
 SEED = 0
 
 
-MIN_BATCHES_PER_SHARD = 16
-# Every shard sends one model with its Adam moments (about 18 MB) to the averaging step
-# each epoch; this bounds that traffic on large clusters. Shards stream their windows, so
-# a large shard needs time, not memory.
-MAX_SHARDS = 256
-
-
-def _shards(spark: SparkSession, n_windows: int, batch_size: int = 32) -> int:
-    """Shards for model averaging: at most one per core (and MAX_SHARDS), each with at
-    least 16 batches of data."""
-    by_data = max(1, n_windows // (batch_size * MIN_BATCHES_PER_SHARD))
-    return max(1, min(spark.sparkContext.defaultParallelism, MAX_SHARDS, by_data))
+# Parts that training and fine-tuning average. The number changes the weights, so it follows
+# neither the cluster nor the data; raise it for larger corpora.
+TRAINING_SHARDS = 8
 
 
 def split_rows(spark: SparkSession, data_dir: str, train: float = 0.7, validation: float = 0.2) -> DataFrame:
@@ -109,21 +101,23 @@ def _weights_dir(spark: SparkSession, data_dir: str) -> str:
     return f"{output_dir(spark, 'train_reconstruction_model')}/{tag}"
 
 
-def _train(spark: SparkSession, data_dir: str) -> tuple[dict, DataFrame]:
+def _train(spark: SparkSession, data_dir: str, n_shards: int = TRAINING_SHARDS) -> tuple[dict, DataFrame]:
     checkpoint_dir(spark)
     windows = model_windows(spark, data_dir).where(F.col("split") == "train").checkpoint()
-    shards = _shards(spark, windows.count())
-    return MO.fit_model(windows, CFG, EPOCHS, LEARNING_RATE, n_shards=shards, seed=SEED)
+    return MO.fit_model(windows, CFG, EPOCHS, LEARNING_RATE, n_shards=n_shards, seed=SEED)
 
 
 def trained_weights(spark: SparkSession, data_dir: str) -> dict[str, np.ndarray]:
     """The stored model for ``data_dir``, training (and storing) it on first use."""
     where = _weights_dir(spark, data_dir)
-    try:
-        return MO.params_from_frame(spark.read.parquet(f"{where}/weights"))
-    except Exception:
+    if not path_exists(spark, f"{where}/loss_stats/_SUCCESS"):
         train_reconstruction_model_job(spark, data_dir)
-        return MO.params_from_frame(spark.read.parquet(f"{where}/weights"))
+    return MO.params_from_frame(spark.read.parquet(f"{where}/weights"))
+
+
+def loss_reference(spark: SparkSession, data_dir: str) -> tuple[float, float]:
+    """Mean and deviation of the stored model's epoch losses."""
+    return R.collect_stats(spark.read.parquet(f"{_weights_dir(spark, data_dir)}/loss_stats"))
 
 
 def train_reconstruction_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,28 +174,34 @@ def fine_tune_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def trial_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every action tried on every validation batch from the trained weights."""
-    params = trained_weights(spark, data_dir)
-    batches = _batches_of(spark, data_dir)
-    tried = batches.withColumn("action", F.explode(F.array(*[F.lit(a) for a in R.ACTIONS])))
-    return A.trial_actions(tried, params, CFG)
-
+def trial_actions_job(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Each validation batch's loss before and after the fine-tuning action chosen for it.
 
-def adapt_model_to_drift_job(spark: SparkSession, data_dir: str, episodes: int = 100) -> DataFrame:
+    The action follows from the batch's drift state, the Q-table learned from the trial log and
+    the exploration rate.
+    """
+    params, (mean, std) = trained_weights(spark, data_dir), loss_reference(spark, data_dir)
+    batches = _batches_of(spark, data_dir).drop("label").checkpoint()
+    losses = A.trial_actions(batches.withColumn("action", F.lit(R.ACTIONS[0])), params, CFG).select(
+        F.col("batch_id").alias("step"), F.col("batch_id").alias("g"),
+        R.drift_state(F.col("loss_before"), mean, std).alias("state"),
+    ).checkpoint()
+    chosen = R.choose_actions(losses, q_values_by_episode_job(spark, data_dir), losses.count(), seed)
+    chosen = chosen.select(F.col("step").alias("batch_id"), "action")
+    return A.trial_actions(batches.join(chosen, "batch_id"), params, CFG)
+
+
+def adapt_model_to_drift_job(spark: SparkSession, data_dir: str, episodes: int = 100,
+                             n_shards: int = TRAINING_SHARDS) -> DataFrame:
     """Q-learning adaptation on validation batches; writes the best episode's weights,
     the Q-table and the transition log; returns the Q-table."""
     params = trained_weights(spark, data_dir)
-    stats = spark.read.parquet(f"{_weights_dir(spark, data_dir)}/loss_stats")
-    mean, std = R.collect_stats(stats)
+    mean, std = loss_reference(spark, data_dir)
     checkpoint_dir(spark)
     val = model_windows(spark, data_dir).where(F.col("split") == "validation").checkpoint()
-    # Batches of an episode run in parallel shards (weights averaged per episode) once there
-    # are enough of them; a single shard is the step-by-step recurrence.
-    shards = _shards(spark, val.count())
-    best, q, log, _ = A.adapt_model(val, params, mean, std, CFG, episodes=episodes, n_shards=shards)
+    best, q, log, _ = A.adapt_model(val, params, mean, std, CFG, episodes=episodes, n_shards=n_shards)
     job = "adapt_model_to_drift"
-    MO.weights_frame(spark, best).write.mode("overwrite").parquet(f"{output_dir(spark, job)}/weights")
+    persist_table(MO.weights_frame(spark, best), job, "weights")
     persist_table(log, job, "transitions")
     return persist_table(q, job, "q_table")
 

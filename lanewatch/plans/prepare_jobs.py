@@ -308,7 +308,11 @@ on_grid AS (
   SELECT * FROM model_input
   WHERE lane IS NOT NULL AND epoch(ts) % 300 = 0
 ),
-span AS (SELECT min(ts) AS lo, max(ts) AS hi FROM on_grid),
+span AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, min(ts) + INTERVAL 299 SECOND) AS lo,
+         time_bucket(INTERVAL 5 MINUTE, max(ts)) AS hi
+  FROM model_input WHERE lane IS NOT NULL
+),
 slots AS (SELECT unnest(generate_series(lo, hi, INTERVAL 5 MINUTE)) AS ts FROM span),
 firsts AS (
   SELECT node_id, link_id, lane, ts, arg_min(volume, first_rec_id) AS volume,
