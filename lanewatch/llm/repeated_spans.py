@@ -28,7 +28,7 @@ RUN = 48
 #: Bytes of a text that are looked at together.
 PIECE = 1 << 20
 #: Bytes of segments that one suffix array holds; anchors with more segments go by fingerprints.
-BLOCK = 2 << 20
+BLOCK = 1 << 19
 MANY_SEGMENTS = 4096
 #: Ends a segment in a block; it never occurs in UTF-8.
 END = 0xFF
@@ -85,30 +85,40 @@ def _find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 )
 
 
-def _sort_directly(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """Sort suffixes by their first ``LENGTH`` bytes, eight at a time while ties remain."""
-    words = _words(data, ">")
+def rank_strings(data: np.ndarray) -> np.ndarray:
+    """Ranks of the 16 bytes from every position among all such strings of ``data``."""
+    _, eight = np.unique(_words(data, ">").astype(np.uint64), return_inverse=True)
+    after = np.minimum(np.arange(len(eight)) + 8, len(eight) - 1)
+    return np.unique(eight << 32 | eight[after], return_inverse=True)[1]
+
+
+def _sort_directly(names: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Sort suffixes by at least their first ``LENGTH`` bytes, a few names at a time."""
     order = suffixes.copy()
     group = np.zeros(len(order), np.int64)
     tied = np.arange(len(order))
-    for depth in range(0, LENGTH, 8):
+    bits, last = int(names.max()).bit_length(), len(names) - 1
+    at_once = 2 if 2 * bits + len(order).bit_length() <= 63 else 1
+    for depth in range(0, LENGTH, 16 * at_once):
         if not len(tied):
             break
-        here = order[tied]
-        value = words[np.minimum(here + depth, len(words) - 1)].astype(np.uint64)
-        new = np.lexsort((value, group[tied]))
-        value, old = value[new], group[tied][new]
+        here, value = order[tied], group[tied]
+        for step in range(at_once):
+            value = value << bits | names[np.minimum(here + depth + 16 * step, last)]
+        new = np.argsort(value)
+        value = value[new]
         order[tied] = here[new]
-        starts = np.concatenate([[True], (value[1:] != value[:-1]) | (old[1:] != old[:-1])])
+        starts = np.concatenate([[True], value[1:] != value[:-1]])
         group[tied] = tied[np.maximum.accumulate(np.where(starts, np.arange(len(tied)), 0))]
         alone = starts & np.append(starts[1:], True)
         tied = tied[~alone]
     return order
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
+def suffix_array(data: np.ndarray, names: np.ndarray) -> np.ndarray:
     """Positions of ``data`` in the order of their suffixes' first ``LENGTH`` bytes.
 
+    ``names`` are the ranks of its 16-byte strings.
     The last ``LENGTH`` bytes must be ``END``, so that no comparison runs over the end.
     """
     n = len(data)
@@ -118,7 +128,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     at = change[np.minimum(after, len(change) - 1)] if len(change) else np.zeros(n, np.int64)
     smaller = np.zeros(n, bool)
     smaller[inside] = data[at[inside]] < data[at[inside] + 1]
-    direct = _sort_directly(data, np.flatnonzero(smaller))
+    direct = _sort_directly(names, np.flatnonzero(smaller))
     bounds = np.searchsorted(data[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[END].append(np.array([n - 1]))
@@ -143,24 +153,23 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     return np.concatenate(done).astype(np.int64)
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Common bytes of each suffix and the one before it, in steps of 8 up to ``LENGTH``."""
-    words = _words(data)
-    common = np.zeros(len(order), np.int64)
+def common_prefixes(names: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Common bytes of each suffix and the one before it, in steps of 16 up to ``LENGTH``."""
+    common, last = np.zeros(len(order), np.int64), len(names) - 1
     alive = np.arange(1, len(order))
-    for depth in range(0, LENGTH, 8):
-        last = len(words) - 1
+    for depth in [*range(0, LENGTH - 16, 16), LENGTH - 16]:
         here, before = order[alive] + depth, order[alive - 1] + depth
-        alive = alive[words[np.minimum(here, last)] == words[np.minimum(before, last)]]
-        common[alive] += 8
+        alive = alive[names[np.minimum(here, last)] == names[np.minimum(before, last)]]
+        common[alive] = depth + 16
     return common
 
 
 def repeated_starts(pieces: list[bytes]) -> list[np.ndarray]:
     """For each piece, the places where a string of ``LENGTH`` bytes starts that isn't unique."""
     data = np.frombuffer(bytes([END]).join(pieces) + bytes([END]) * (LENGTH + 8), np.uint8)
-    order = suffix_array(data)
-    same = np.flatnonzero(common_prefixes(data, order) >= LENGTH)
+    names = rank_strings(data)
+    order = suffix_array(data, names)
+    same = np.flatnonzero(common_prefixes(names, order) >= LENGTH)
     found = np.zeros(len(data), bool)
     found[order[same]] = found[order[same - 1]] = True
     out, at = [], 0
