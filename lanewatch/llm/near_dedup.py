@@ -179,31 +179,37 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from done()
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(a, b, similarity) of rows (a, b, text of a, text of b)."""
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS):
             part = batch.slice(start, ROWS)
-            sets = [shingles(split_words(t)) for t in part.column(1).to_pylist()]
+            texts = zip(part.column(2).to_pylist(), part.column(3).to_pylist())
+            similar = [probability_jaccard(*(shingles(split_words(t)) for t in pair)) for pair in texts]
             yield pa.RecordBatch.from_arrays(
-                [
-                    part.column(0),
-                    pa.array([k.tobytes() for k, _ in sets], pa.binary()),
-                    pa.array([n.astype("<u4").tobytes() for _, n in sets], pa.binary()),
-                ],
-                names=["doc", "keys", "counts"],
+                [part.column(0), part.column(1), pa.array(similar, pa.float64())],
+                names=["a", "b", "similarity"],
             )
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        similar = []
-        unpack = lambda k, n: (np.frombuffer(k, np.uint64), np.frombuffer(n, "<u4"))
-        for row in zip(*(c.to_pylist() for c in batch.columns[2:])):
-            similar.append(probability_jaccard(unpack(*row[:2]), unpack(*row[2:])))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(similar, pa.float64())],
-            names=["a", "b", "similarity"],
-        )
+def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose ``texts`` (doc, text) have at least this similarity."""
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("doc").alias(end), F.col("text").alias(f"text_{end}")), end)
+    return (
+        pairs.select("a", "b", "text_a", "text_b")
+        .mapInArrow(_verify, "a long, b long, similarity double")
+        .where(F.col("similarity") >= similarity)
+        .select("a", "b")
+    )
+
+
+def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) that ``classes`` (node, component) do not connect yet."""
+    for end in ("a", "b"):
+        label = classes.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}"))
+        pairs = pairs.join(label, end, "left")
+    return pairs.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
 
 
 def _candidates(scratch: Scratch, unique: DataFrame) -> DataFrame:
@@ -256,20 +262,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     )
     pairs = scratch.write(_candidates(scratch, unique))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = scratch.write(
-        texts.join(wanted, "doc").mapInArrow(_sets, "doc long, keys binary, counts binary").dropDuplicates(["doc"])
-    )
-    side = lambda name: sets.select(
-        F.col("doc").alias(name), F.col("keys").alias(f"{name}_keys"), F.col("counts").alias(f"{name}_counts")
-    )
-    links = scratch.write(
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .select("a", "b", "a_keys", "a_counts", "b_keys", "b_counts")
-        .mapInArrow(_verify, "a long, b long, similarity double")
-        .where(F.col("similarity") >= similarity)
-    )
-    classes = connected_components(scratch, links.select("a", "b"))
+    compared = scratch.write(texts.join(wanted, "doc").dropDuplicates(["doc"]))
+    # One pair per document connects most groups; only pairs that would join two classes remain.
+    tree = scratch.write(pairs.groupBy("b").agg(F.min("a").alias("a")))
+    links = scratch.write(_links(tree, compared, similarity))
+    untried = pairs.join(tree, ["a", "b"], "left_anti")
+    more = _links(_apart(untried, connected_components(scratch, links)), compared, similarity)
+    classes = connected_components(scratch, scratch.write(links.unionByName(more)))
     named = first.join(classes.withColumnRenamed("node", "first"), "first", "left").select(
         "copy", F.coalesce("component", "first").alias("class_id")
     )
