@@ -41,7 +41,7 @@ class ByteNet:
         taps = {w: rng.normal(0, 0.3, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS}
         size = FILTERS * len(WIDTHS)
         weights = rng.normal(0, 0.1, (size, len(languages))).astype(np.float32)
-        zeros = lambda n: np.zeros(n, np.float32)
+        zeros = lambda n: np.zeros(n, np.float32)
         return cls(languages, taps, zeros(size), weights, zeros(len(languages)))
 
     def responses(self, windows: np.ndarray) -> np.ndarray:
@@ -72,7 +72,7 @@ class ByteNet:
 
     def _pair_tables(self) -> tuple[np.ndarray, np.ndarray]:
         if not hasattr(self, "_tables"):
-            pair = lambda a, b: (a[:, None, :] + b[None, :, :]).reshape(65536, FILTERS)
+            pair = lambda a, b: (a[:, None, :] + b[None, :, :]).reshape(65536, FILTERS)
             starts = [pair(self.taps[w][0], self.taps[w][1]) for w in WIDTHS]
             self._tables = np.concatenate(starts, axis=1), pair(self.taps[4][2], self.taps[4][3])
         return self._tables

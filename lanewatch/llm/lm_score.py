@@ -92,7 +92,7 @@ class BlockGrams:
         corpus = self.per_word(totals)
         one, two, three = (np.maximum(c - o, 0) for c, o in zip(corpus, self.own()))
         words = np.maximum(totals[self.inverse[0]] - self.sizes[self.doc], 1)
-        before = lambda counts: np.concatenate([[0.0], counts[:-1]])
+        before = lambda counts: np.concatenate([[0.0], counts[:-1]])
         with np.errstate(divide="ignore", invalid="ignore"):
             score = np.maximum(one, 0.5) / words * BACKOFF**2
             score = np.where(two > 0, two / before(one) * BACKOFF, score)

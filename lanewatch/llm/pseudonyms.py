@@ -188,7 +188,7 @@ def _date(value: Column, key: str) -> Column:
     side = F.lit(DAY_SIDE).cast("long")
     iso = r"^(\d{4})-(\d{2})-(\d{2})$"
     local = r"^(\d{2})([./])(\d{2})[./](\d{4})$"
-    part = lambda p, n: F.regexp_extract(value, p, n)
+    part = lambda p, n: F.regexp_extract(value, p, n)
 
     def parsed(year: Column, month: Column, day: Column) -> Column:
         return F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd")
@@ -262,7 +262,7 @@ _REPLACE = {
 
 def pseudonym(value: Column, key: str) -> Column:
     """(kind, text) of one matched value; the text is unchanged if the value isn't valid."""
-    whole = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
+    whole = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     result = None
     for kind, replace in _REPLACE.items():
         made = F.struct(F.lit(kind).alias("kind"), replace(value, key).alias("text"))

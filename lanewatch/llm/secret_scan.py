@@ -121,7 +121,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     an empty table gives an empty table, and other columns of ``docs`` are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    value_of = lambda s: F.regexp_extract(s["value"], ASSIGN, 1)
+    value_of = lambda s: F.regexp_extract(s["value"], ASSIGN, 1)
     kept = {
         "assign": F.filter(
             match_spans(text, ASSIGN), lambda s: F.length(value_of(s)) >= ASSIGN_VALUE_CHARS
@@ -156,7 +156,7 @@ def span_text(spans: Column) -> Column:
 def secret_report(docs: DataFrame) -> DataFrame:
     """Per document: counts of each fixed pattern, a digest of their spans, and all spans."""
     found = scan_secrets(docs)
-    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     fixed = F.filter("found", lambda s: s["kind"] != "entropy")
     return found.select(
         "doc_id",
