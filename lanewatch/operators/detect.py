@@ -120,69 +120,61 @@ def rule_buckets(rules: DataFrame, bucket_seconds: int = RULE_BUCKET_SECONDS) ->
     )
 
 
-def rule_covers(t: str = "_t", link: str = "link_id", lane: str = "lane", rule_prefix: str = "rule_"):
-    """Residual condition: time inside [start, end), link and lane covered."""
-    return (
-        (F.col(f"{rule_prefix}start_sec") <= F.col(t))
-        & (F.col(t) < F.col(f"{rule_prefix}end_sec"))
-        & (F.col(f"{rule_prefix}link_id").isNull() | (F.col(f"{rule_prefix}link_id") == F.col(link)))
-        & (
-            F.col(f"{rule_prefix}lanes").isNull()
-            | F.coalesce(F.array_contains(F.col(f"{rule_prefix}lanes"), F.col(lane)), F.lit(False))
-        )
-    )
+def label_from_rules(readings: DataFrame, rules: DataFrame, start_date: str = "2024-03-04") -> DataFrame:
+    """``readings`` with ``rule_label``: the largest pred of the rules covering them, 0 if none.
 
+    Rules are collected per link and hour, and those for all links per hour, after dropping
+    repeats. Each reading then looks its rules up, so the feed is neither multiplied nor grouped.
+    """
+    spans = rule_buckets(rules.select("start_sec", "end_sec", "link_id", "lanes", "pred").distinct())
+    found = F.collect_list(F.struct("start_sec", "end_sec", "lanes", "pred"))
+    of_link = spans.where("link_id is not null").groupBy("link_id", "_tb").agg(found.alias("_of_link"))
+    of_all = spans.where("link_id is null").groupBy("_tb").agg(found.alias("_of_all"))
+
+    def largest(found: str):
+        covers = lambda r: (r["start_sec"] <= F.col("_t")) & (F.col("_t") < r["end_sec"]) & on_lane(r["lanes"])
+        return F.array_max(F.transform(F.filter(found, covers), lambda r: r["pred"]))
 
-def _prefixed_rules(rules: DataFrame, bucket_seconds: int) -> DataFrame:
-    rb = rule_buckets(rules, bucket_seconds)
-    return rb.select(
-        *[F.col(c).alias(f"rule_{c}") for c in ("rule_id", "start_sec", "end_sec", "link_id", "lanes", "pred")],
-        "_tb",
+    timed = readings.withColumn("_t", seconds_since("ts", start_date)).withColumn("_tb", time_bucket("_t"))
+    return (
+        timed.join(of_link, ["link_id", "_tb"], "left")
+        .join(of_all, "_tb", "left")
+        .withColumn("rule_label", F.coalesce(F.greatest(largest("_of_link"), largest("_of_all")), F.lit(0)).cast("int"))
+        .select(*readings.columns, "rule_label")
     )
 
 
-def match_rules(df: DataFrame, rules: DataFrame, start_date: str, ts: str = "ts",
-                how: str = "left", bucket_seconds: int = RULE_BUCKET_SECONDS) -> DataFrame:
-    """Rows of ``df`` joined to every incident rule covering their link, lane and time."""
-    rows = df.withColumn("_t", seconds_since(ts, start_date)).withColumn(
-        "_tb", F.floor(F.col("_t") / bucket_seconds).cast("long")
-    )
-    pr = _prefixed_rules(rules, bucket_seconds)
-    cond = (rows["_tb"] == pr["_tb"]) & rule_covers()
-    return rows.join(pr, cond, how).drop(pr["_tb"])
+def time_bucket(t: str, bucket_seconds: int = RULE_BUCKET_SECONDS):
+    return F.floor(F.col(t) / bucket_seconds).cast("long")
 
 
-def label_from_rules(readings: DataFrame, rules: DataFrame, start_date: str = "2024-03-04",
-                     keys: Sequence[str] = ("first_rec_id",)) -> DataFrame:
-    """``rule_label`` = largest pred of the rules covering a reading, 0 if none.
+def on_lane(lanes):
+    """Whether a rule's ``lanes`` (NULL = all) hold the row's lane."""
+    return lanes.isNull() | F.coalesce(F.array_contains(lanes, F.col("lane")), F.lit(False))
 
-    ``keys`` (with ``ts``) identify a reading."""
-    matched = match_rules(readings, rules, start_date)
-    return matched.groupBy(*keys, "ts").agg(
-        F.coalesce(F.max("rule_pred"), F.lit(0)).cast("int").alias("rule_label")
-    )
 
+def rule_hits(test_confirmed: DataFrame, rules: DataFrame, start_date: str = "2024-03-04") -> DataFrame:
+    """Per rule: test windows ending in its range on a covered lane, how many were confirmed.
 
-def rule_hits(test_confirmed: DataFrame, rules: DataFrame, start_date: str = "2024-03-04",
-              bucket_seconds: int = RULE_BUCKET_SECONDS) -> DataFrame:
-    """Per rule: test windows ending in its range on a covered lane, how many were confirmed."""
-    rows = test_confirmed.withColumn("_t", seconds_since("ts", start_date)).withColumn(
-        "_tb", F.floor(F.col("_t") / bucket_seconds).cast("long")
-    ).select("link_id", "lane", "_t", "_tb", "final_anomaly")
-    pr = _prefixed_rules(rules, bucket_seconds)
-    cond = (pr["_tb"] == rows["_tb"]) & rule_covers()
-    per_rule = pr.join(rows, cond, "left").groupBy("rule_rule_id").agg(
-        F.count("final_anomaly").alias("n_windows"),
-        F.count_if(F.col("final_anomaly") == 1).alias("n_flagged"),
-    )
-    return (
-        rules.select("rule_id", "pred")
-        .join(per_rule.withColumnRenamed("rule_rule_id", "rule_id"), "rule_id", "left")
-        .select(
-            "rule_id",
-            "pred",
-            F.coalesce("n_windows", F.lit(0)).alias("n_windows"),
-            F.coalesce("n_flagged", F.lit(0)).alias("n_flagged"),
-            (F.coalesce("n_flagged", F.lit(0)) > 0).cast("int").alias("hit"),
+    Rules of one link meet only its windows; rules for all links meet counts per time and lane.
+    """
+    timed = test_confirmed.withColumn("_t", seconds_since("ts", start_date))
+
+    def count_windows(chosen: DataFrame, keys: list[str]) -> DataFrame:
+        windows = timed.groupBy(*keys, "lane", "_t").agg(
+            F.count("final_anomaly").alias("n"), F.count_if(F.col("final_anomaly") == 1).alias("flagged")
         )
+        spans = rule_buckets(chosen).select("rule_id", "start_sec", "end_sec", "lanes", "_tb", *keys)
+        met = spans.join(windows.withColumn("_tb", time_bucket("_t")), [*keys, "_tb"])
+        return met.where((F.col("start_sec") <= F.col("_t")) & (F.col("_t") < F.col("end_sec")) & on_lane(F.col("lanes")))
+
+    of_link = count_windows(rules.where("link_id is not null"), ["link_id"]).drop("link_id")
+    met = of_link.unionByName(count_windows(rules.where("link_id is null"), []))
+    per_rule = met.groupBy("rule_id").agg(F.sum("n").alias("n_windows"), F.sum("flagged").alias("n_flagged"))
+    return rules.select("rule_id", "pred").join(per_rule, "rule_id", "left").select(
+        "rule_id",
+        "pred",
+        F.coalesce("n_windows", F.lit(0)).alias("n_windows"),
+        F.coalesce("n_flagged", F.lit(0)).alias("n_flagged"),
+        (F.coalesce("n_flagged", F.lit(0)) > 0).cast("int").alias("hit"),
     )

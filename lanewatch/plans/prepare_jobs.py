@@ -350,7 +350,7 @@ def label_readings_from_rules_job(spark: SparkSession, data_dir: str) -> DataFra
     """Label 1 for every reading an incident rule covers (link, lane and time)."""
     readings = _model_input(spark, data_dir).select("first_rec_id", "link_id", "lane", "ts")
     rules = read_event_rules(spark, path(data_dir, "event_rules"))
-    return D.label_from_rules(readings, rules, START_DATE)
+    return D.label_from_rules(readings, rules, START_DATE).select("first_rec_id", "ts", "rule_label")
 
 
 def feed_model_input_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,11 +361,8 @@ def feed_model_input_job(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = P.fill_missing_slots(_model_input(spark, data_dir).checkpoint())
     banded = grid.withColumn("time", F.date_format("ts", "HH:mm:ss"))
     banded = P.with_time_bands(banded, dtype="float").drop("band", "time")
-    keys = ["node_id", "link_id", "lane"]
     rules = read_event_rules(spark, path(data_dir, "event_rules"))
-    labels = D.label_from_rules(banded.select(*keys, "ts"), rules, START_DATE, keys=keys)
-    out = banded.join(labels, [*keys, "ts"], "left")
-    return out.select(
+    return D.label_from_rules(banded, rules, START_DATE).select(
         "node_id", "link_id", "lane", "ts", *P.MEASURES, *P.BAND_COLS,
-        F.coalesce("rule_label", F.lit(0)).alias("label"), "filled",
+        F.col("rule_label").alias("label"), "filled",
     )

@@ -61,6 +61,10 @@ WINDOW_SCORES_SCHEMA = T.StructType([
     T.StructField("avg_true_occ", T.DoubleType()),
 ])
 
+MODEL_SCORES_SCHEMA = T.StructType(
+    [WINDOW_SCORES_SCHEMA["window_id"], T.StructField("model", T.StringType()), *WINDOW_SCORES_SCHEMA.fields[1:]]
+)
+
 TRAIN_LOSSES_SCHEMA = T.StructType([
     T.StructField("epoch", T.IntegerType()),
     T.StructField("batch_id", T.LongType()),
@@ -199,6 +203,11 @@ def read_window_scores(spark: SparkSession, path: str) -> DataFrame:
     return _parquet(spark, path, WINDOW_SCORES_SCHEMA)
 
 
+def read_model_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Windows scored by several trained models, one row per window and model."""
+    return _parquet(spark, path, MODEL_SCORES_SCHEMA)
+
+
 def read_event_rules(spark: SparkSession, path: str) -> DataFrame:
     """Known incidents as (day, [start, end) seconds, link or all, lanes or all, pred)."""
     return _parquet(spark, path, EVENT_RULES_SCHEMA)

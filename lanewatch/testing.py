@@ -5,66 +5,47 @@ from __future__ import annotations
 import glob
 import math
 import os
+from decimal import Decimal
 
 import duckdb
-import pandas as pd
 from pyspark.sql import DataFrame
 
 
-def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
-    """Run ``sql`` in DuckDB with every parquet table of ``data_dir`` as a view."""
+def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` in DuckDB with every parquet table of ``data_dir`` as a view."""
     con = duckdb.connect()
     for f in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(f)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{f}')")
-    return con.execute(sql).df()
+    found = con.execute(sql)
+    return [column[0] for column in found.description], found.fetchall()
 
 
-def _sort_key(row: tuple) -> tuple:
-    return tuple((x is None, str(type(x)), round(x, 4) if isinstance(x, float) else x) for x in row)
+def _sort_key(value) -> tuple:
+    """Orders rows of mixed values; NULL, NaN and numbers stay apart."""
+    if isinstance(value, (list, tuple)):
+        return "list", tuple(_sort_key(v) for v in value)
+    if value is None or value != value:
+        return "", str(value)
+    if isinstance(value, (int, float, Decimal)):
+        return "number", round(float(value), 4)
+    return "other", str(value)
 
 
 def _same(x, y) -> bool:
-    if isinstance(x, float) and isinstance(y, float):
-        return math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-9)
     if isinstance(x, (list, tuple)) and isinstance(y, (list, tuple)):
         return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    if isinstance(x, float) and isinstance(y, (float, Decimal)):
+        return math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-9) or (math.isnan(x) and math.isnan(y))
     return x == y
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return float(v)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, bool):
-        return int(v)
-    if isinstance(v, int):
-        return v
-    return v
-
-
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.astype(object).itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and pd.isna(v)) else v) for v in rec))
-    return out
-
-
-def compare(spark_df: DataFrame, expected: pd.DataFrame, ordered: bool = False) -> list[str]:
-    """Differences between a Spark result and an expected frame (same columns)."""
-    got = spark_df.toPandas()
-    problems = []
-    if list(got.columns) != list(expected.columns):
-        problems.append(f"columns {list(got.columns)} != {list(expected.columns)}")
-        return problems
-    a, b = rows_of(got), rows_of(expected)
+def compare(spark_df: DataFrame, expected: tuple[list[str], list[tuple]], ordered: bool = False) -> list[str]:
+    """Differences between a Spark result and expected columns and rows; NaN is not NULL."""
+    columns, b = expected
+    if spark_df.columns != columns:
+        return [f"columns {spark_df.columns} != {columns}"]
+    a, problems = [tuple(row) for row in spark_df.collect()], []
     if not ordered:
         a, b = sorted(a, key=_sort_key), sorted(b, key=_sort_key)
     if len(a) != len(b):

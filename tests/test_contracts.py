@@ -29,7 +29,7 @@ def test_curve_metrics_without_scores(spark):
 
 
 def test_slots_between_readings_off_the_grid(spark):
-    at = lambda minute: dt.datetime(2024, 3, 4, 0, minute)
+    at = lambda minute: dt.datetime(2024, 3, 4, 0, minute)
     rows = [(1, 7, 8, 1, at(2), 1.0, 1.0, 1.0), (2, 7, 8, 1, at(15), 2.0, 2.0, 2.0)]
     schema = "first_rec_id long, node_id long, link_id long, lane int, ts timestamp_ntz, " + ", ".join(
         f"{m} double" for m in P.MEASURES
@@ -61,5 +61,5 @@ def test_one_learning_round_per_episode(spark):
            (0, 2, "3_PI", "FT_ALL", -1.0, "1.5_3"), (1, 3, "3_PI", "FT_NONE", 0.0, "1.5_3")]
     rows = spark.createDataFrame(log, "episode int, step long, state string, action string, reward double, next_state string")
     q = R.fold_rounds(R.round_sums(rows), R.zero_q())
-    cell = lambda s, a: round(float(q[R.STATES.index(s), R.ACTIONS.index(a)]), 9)
+    cell = lambda s, a: round(float(q[R.STATES.index(s), R.ACTIONS.index(a)]), 9)
     assert (cell("3_PI", "FT_ALL"), cell("1.5_3", "FT_DEC"), cell("3_PI", "FT_NONE")) == (0.12, 0.2, 0.036)
