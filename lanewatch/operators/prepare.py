@@ -217,9 +217,11 @@ def split_by_position(
 def clean_readings(feed: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Raw lane feed -> parsed, day-numbered, filled, banded, de-duplicated readings.
 
-    Returns ``first_rec_id`` plus the prepared columns.
+    ``feed`` has the names of the feed table or canonical ones. Returns ``first_rec_id`` plus the
+    prepared columns.
     """
-    df = canonical_feed(feed).select("rec_id", "agg_time", *SERIES_KEYS, *MEASURES)
+    named = feed if "link_id" in feed.columns else canonical_feed(feed)
+    df = named.select("rec_id", "agg_time", *SERIES_KEYS, *MEASURES)
     df = number_days(df, rows_per_bucket=rows_per_bucket, parse_from="agg_time")
     df = drop_unparsed(df)
     df = fill_measures(df)

@@ -13,7 +13,7 @@ from lanewatch.operators import detect as D
 from lanewatch.operators import prepare as P
 from lanewatch.plans.common import START_DATE, path, persist_splits, persist_table
 from lanewatch.session import checkpoint_dir
-from lanewatch.sources.readers import read_event_rules, read_lane_feed, read_raw_readings
+from lanewatch.sources.readers import read_event_rules, read_lane_feed, read_raw_csv, read_raw_readings
 
 # -- reference SQL fragments (DuckDB) -------------------------------------------------------
 
@@ -248,6 +248,19 @@ def prepare_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*P.PREPARED_COLS, "split")
 
 
+def prepare_delivered_files(spark: SparkSession, folder: str, encoding: str = "cp949") -> DataFrame:
+    """Detector files as delivered -> clean readings written per split.
+
+    ``folder`` holds CSV files with a header; they follow each other by name, and their rows as
+    they stand. The files are stored as a table first, so that every later pass sees one order.
+    """
+    delivered = read_raw_csv(spark, folder, encoding, multi_line=True)
+    feed = delivered.withColumnsRenamed({"pos": "rec_id", "time_text": "agg_time"})
+    feed = persist_table(feed, "prepare_delivered_files", "feed")
+    stored = persist_splits(P.prepare_readings(feed), "prepare_delivered_files", "readings")
+    return stored.select(*P.PREPARED_COLS, "split")
+
+
 EXTRACT_INFERENCE_READINGS_SQL = "WITH " + DEDUPED_CTE + """,
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY node_id, link_id, lane

@@ -153,13 +153,14 @@ RAW_CSV_SCHEMA = T.StructType([
 ])
 
 
-def read_raw_csv(spark: SparkSession, path: str, encoding: str = "cp949") -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, encoding: str = "cp949", multi_line: bool = False) -> DataFrame:
     """Read delivered CSV files (header row, Korean charset) keeping file order as ``pos``.
 
     ``pos`` is a long that sorts like (file, byte offset of the split, row within split):
     the file rank in the high bits and ``monotonically_increasing_id`` (partition index and
     row) in the low bits. Splits of one file are ordered by their start offset because file
-    splits are planned in offset order.
+    splits are planned in offset order. ``multi_line`` allows line breaks inside quoted text;
+    each file is then read by one task.
     """
     charset = JAVA_CHARSETS.get(encoding.lower(), encoding)
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
@@ -167,6 +168,8 @@ def read_raw_csv(spark: SparkSession, path: str, encoding: str = "cp949") -> Dat
         spark.read.schema(RAW_CSV_SCHEMA)
         .option("header", True)
         .option("encoding", charset)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .csv(path)
         .withColumn("_file", F.col("_metadata.file_path"))

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lanewatch.operators import prepare as P
+from lanewatch.plans.prepare_jobs import prepare_delivered_files
 from lanewatch.sources.readers import read_raw_csv
 from lanewatch.sources.writers import write_splits
 
@@ -47,6 +48,17 @@ def test_raw_csv_keeps_file_order(spark):
     assert parsed == 600
 
 
+def test_delivered_files_become_splits(spark):
+    folder = tempfile.mkdtemp(prefix="lanewatch-delivered-")
+    _write_feed(folder)
+    with open(os.path.join(folder, "acsr_20240307.csv"), "w", encoding="cp949") as out:
+        # made-up rows: a line break and quotes inside an unusable time, then an exact repeat
+        out.write(HEADER + '"오전, ""1""\n:00",1,1,1,1.0,1.0,1.0\n' + "오후 11:50:00,1,1,1,600.0,1.0,\n" * 2)
+    rows = prepare_delivered_files(spark, folder).collect()
+    place = {split: sorted(int(r.volume) for r in rows if r.split == split) for split in ("train", "validation", "test")}
+    assert place == {"train": list(range(420)), "validation": list(range(420, 540)), "test": list(range(540, 601))}
+
+
 def test_write_splits_replaces_only_present_splits(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="lanewatch-split-"), "readings")
     first = spark.createDataFrame([(1, "train"), (2, "validation"), (3, "test")], "v long, split string")
