@@ -43,9 +43,10 @@ def test_results_do_not_depend_on_partition_count(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        a = prepare_jobs.split_by_position_job(spark, folder).toPandas()
+        a = prepare_jobs.split_by_position_job(spark, folder)
+        expected = a.columns, [tuple(row) for row in a.collect()]
         spark.conf.set("spark.sql.shuffle.partitions", "11")
         b = prepare_jobs.split_by_position_job(spark, folder)
-        assert not compare(b, a)
+        assert not compare(b, expected)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
