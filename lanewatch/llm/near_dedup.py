@@ -31,6 +31,8 @@ SLACK = 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 PARTNERS = 5
 #: Larger buckets are first compared in shares of about this many members.
 BUCKET_SHARE = 2048
+#: Texts compared with one copy of their common partner.
+HUB_SHARE = 512
 ROWS = 500
 
 
@@ -180,24 +182,55 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(a, b, similarity) of rows (a, b, text of a, text of b)."""
+    """(a, b, similarity) of sorted rows (hub, share, doc, text): every text against its hub's.
+
+    The hub's own text leads each share. Repeated rows are compared once.
+    """
+    place, last, hub_set = None, None, None
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS):
-            part = batch.slice(start, ROWS)
-            texts = zip(part.column(2).to_pylist(), part.column(3).to_pylist())
-            similar = [probability_jaccard(*(shingles(split_words(t)) for t in pair)) for pair in texts]
+            a, b, similar = [], [], []
+            for hub, share, doc, text in zip(*(c.to_pylist() for c in batch.slice(start, ROWS).columns)):
+                if (hub, share, doc, text) == last:
+                    continue
+                last = (hub, share, doc, text)
+                if (hub, share) != place:
+                    place, hub_set = (hub, share), shingles(split_words(text))
+                if doc == hub:
+                    continue
+                found = shingles(split_words(text))
+                a.append(hub)
+                b.append(doc)
+                similar.append(probability_jaccard(hub_set, found))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(similar, pa.float64())],
+                [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(similar, pa.float64())],
                 names=["a", "b", "similarity"],
             )
 
 
-def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose ``texts`` (doc, text) have at least this similarity."""
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("doc").alias(end), F.col("text").alias(f"text_{end}")), end)
+def _links(scratch: Scratch, pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose ``texts`` (doc, text) have at least this similarity.
+
+    Each text travels to its partner ``a`` once. A partner of many texts is sent to several places,
+    one per ``HUB_SHARE`` texts, so that no task compares a large group alone.
+    """
+    shares = F.ceil(F.col("partners") / HUB_SHARE)
+    hubs = pairs.groupBy("a").agg(F.count("*").alias("partners")).select("a", shares.alias("shares"))
+    others = pairs.join(hubs, "a").select(
+        F.col("a").alias("hub"), F.pmod(F.xxhash64("b"), F.col("shares")).alias("share"), F.col("b").alias("doc")
+    )
+    own = hubs.select(
+        F.col("a").alias("hub"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
+        F.col("a").alias("doc"),
+    )
+    # Written first, so that its size is known: the texts stay in place if few are wanted.
+    wanted = scratch.write(own.unionByName(others))
     return (
-        pairs.select("a", "b", "text_a", "text_b")
+        texts.join(wanted, "doc")
+        .select("hub", "share", "doc", "text")
+        .repartition("hub", "share")
+        .sortWithinPartitions("hub", "share", F.col("doc") != F.col("hub"), "doc", F.desc("text"))
         .mapInArrow(_verify, "a long, b long, similarity double")
         .where(F.col("similarity") >= similarity)
         .select("a", "b")
@@ -215,7 +248,19 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 def _candidates(scratch: Scratch, unique: DataFrame) -> DataFrame:
     """Distinct pairs (a, b), a < b, of documents that share a bucket and look similar."""
     rows = scratch.write(unique.select("doc", F.explode("bands").alias("bucket")))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    # Near-copies often share several buckets; of those with the same members one is enough.
+    sets = rows.groupBy("bucket").agg(
+        F.count("*").alias("members"),
+        F.min("doc").alias("least"),
+        F.max("doc").alias("most"),
+        F.bit_xor(F.xxhash64("doc")).alias("mark"),
+    )
+    sizes = (
+        sets.where("members > 1")
+        .groupBy("members", "least", "most", "mark")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", "members")
+    )
     shares = F.ceil(F.col("members") / BUCKET_SHARE)
     members = (
         rows.join(sizes, "bucket")
@@ -244,8 +289,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
 
     Two texts are linked if the probability Jaccard similarity of their five-word shingles,
     weighted by occurrences, is at least ``similarity``; classes are what links connect, named by
-    their smallest ``doc_id``. Words are lower-cased and split at white space. Texts with the same words are copies and share a
-    class, so all null, empty and blank texts form one. Repeated rows stay repeated, rows with a
+    their smallest ``doc_id``. Words are lower-cased and split at white space. Texts with the same
+    words are copies and share a class, so all null, empty and blank texts form one. Repeated rows stay repeated, rows with a
     null ``doc_id`` get a null class, and columns other than ``doc_id`` and ``text`` are not read.
     """
     scratch = Scratch(spark, "near-duplicates")
@@ -261,13 +306,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
         .select("doc", "bands", "registers")
     )
     pairs = scratch.write(_candidates(scratch, unique))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    compared = scratch.write(texts.join(wanted, "doc").dropDuplicates(["doc"]))
     # One pair per document connects most groups; only pairs that would join two classes remain.
     tree = scratch.write(pairs.groupBy("b").agg(F.min("a").alias("a")))
-    links = scratch.write(_links(tree, compared, similarity))
+    links = scratch.write(_links(scratch, tree, texts, similarity))
     untried = pairs.join(tree, ["a", "b"], "left_anti")
-    more = _links(_apart(untried, connected_components(scratch, links)), compared, similarity)
+    apart = scratch.write(_apart(untried, connected_components(scratch, links)))
+    more = _links(scratch, apart, texts, similarity)
     classes = connected_components(scratch, scratch.write(links.unionByName(more)))
     named = first.join(classes.withColumnRenamed("node", "first"), "first", "left").select(
         "copy", F.coalesce("component", "first").alias("class_id")
