@@ -66,9 +66,13 @@ def link_verdicts(df: DataFrame, col: str = "final_anomaly", link: str = "link_i
     return df.groupBy(link, ts).agg(F.max(col).alias(f"link_time_{col}"))
 
 
-def with_link_verdict(df: DataFrame, col: str = "final_anomaly", name: str = "link_anomaly") -> DataFrame:
-    """Attach the link verdict to every lane row (a window per link and time, no join)."""
-    return df.withColumn(name, F.max(col).over(Window.partitionBy("link_id", "ts")))
+def with_link_verdict(df: DataFrame, col: str = "final_anomaly", name: str = "link_anomaly",
+                      keys: Sequence[str] = ("link_id", "ts")) -> DataFrame:
+    """Attach the link verdict to every lane row (a window per link and time, no join).
+
+    Add the intersection to ``keys`` where link ids are reused between intersections.
+    """
+    return df.withColumn(name, F.max(col).over(Window.partitionBy(*keys)))
 
 
 def detect(val_scored: DataFrame, test_scored: DataFrame, keys: Sequence[str] = LANE_KEYS) -> DataFrame:

@@ -58,7 +58,7 @@ class GlobalOrder:
             span = int(stats["hi"]) - self.lo + 1
             n_buckets = max(1, min(self.n, max(math.ceil(self.n / rows_per_bucket), min_buckets)))
             self.width = max(1, math.ceil(span / n_buckets))
-        bucket = F.expr(f"(`{key}` - {self.lo}L) div {self.width}L")
+        bucket = F.expr(f"(cast(`{key}` as bigint) - {self.lo}L) div {self.width}L")
         self.df = df.withColumn(BUCKET, bucket)
 
     # -- windows -----------------------------------------------------------------

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewatch.operators.ordering import BUCKET, GlobalOrder
+
 WINDOW_KEYS = ("link_id", "lane")
 FEATURES = ("volume", "speed", "occupancy", "band_0", "band_1", "band_2", "band_3", "band_4")
 MEASURES = ("volume", "speed", "occupancy")
@@ -144,17 +146,20 @@ def series_order_index(
 ) -> tuple[DataFrame, int]:
     """Global 0-based position in (keys, order_by) order, and the row count.
 
-    Two levels: row numbers inside each series, plus the number of rows of all earlier
-    series from a table with one row per series (its size is the lane count, not the
-    reading count).
+    Three levels: row numbers inside each series, the rows of earlier series in the same
+    bucket of series, and the rows of all earlier buckets. No task sees every series.
     """
     numbered = number_series_rows(df, keys, order_by, name="_in_series")
-    sizes = numbered.groupBy(*keys).agg(F.max("_in_series").alias("_last"))
-    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_before", F.coalesce(F.sum(F.col("_last") + 1).over(before), F.lit(0))).drop("_last")
-    n = sizes.agg(F.sum(F.col("_last") + 1)).first()[0] or 0
-    out = numbered.join(offsets, list(keys)).withColumn(name, F.col("_before") + F.col("_in_series"))
-    return out.drop("_before", "_in_series"), n
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    order = GlobalOrder(sizes, keys)
+    before = order.inner_window().rowsBetween(Window.unboundedPreceding, -1)
+    series = order.df.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
+    buckets = order.df.groupBy(BUCKET).agg(F.sum("_rows").alias("_rows"))
+    n = buckets.agg(F.sum("_rows")).first()[0] or 0
+    offsets = order.attach(series, order.bucket_offsets(buckets, "_rows", "_earlier").drop("_rows"))
+    out = numbered.join(order.finish(offsets), list(keys))
+    out = out.withColumn(name, F.col("_earlier") + F.col("_before") + F.col("_in_series"))
+    return out.drop("_earlier", "_before", "_in_series"), n
 
 
 def standardize(indexed: DataFrame, n_train: int, measures: Sequence[str] = MEASURES, pos: str = "_g") -> DataFrame:
