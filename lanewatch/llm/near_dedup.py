@@ -4,12 +4,13 @@ ProbMinHash: each shingle sends arrivals of a Poisson process whose rate is its
 occurrences to random registers; a register keeps its earliest arrival, and a shingle stops once
 it can no longer be earliest anywhere. Two texts agree in a register with the probability Jaccard
 similarity of their shingles. Registers are banded into buckets, each bucket is
-connected by its most similar pairs, and those are verified exactly on the texts.
+connected by its most similar pairs, and those are verified exactly on the texts. Members of a bucket
+that are still apart are then compared with ever more others, until no similar pair is untested.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,9 @@ BANDS, BAND_ROWS = 24, 5
 REGISTERS = BANDS * BAND_ROWS
 #: Four standard errors of the similarity estimated from all registers, at 0.8.
 SLACK = 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
-#: Members that a newcomer is paired with while a bucket is connected.
-PARTNERS = 5
+#: Members that a newcomer is paired with while a bucket is connected; each later pass over those
+#: still apart allows ``MORE_PARTNERS`` times as many.
+PARTNERS, MORE_PARTNERS = 5, 4
 #: Larger buckets are first compared in shares of about this many members.
 BUCKET_SHARE = 2048
 #: Texts compared with one copy of their common partner.
@@ -121,14 +123,15 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _compare(ids: np.ndarray, registers: np.ndarray) -> tuple[list[tuple[int, int]], list[int]]:
-    """Candidate pairs that connect one bucket, and the position of one member per cluster.
+def _compare(ids: np.ndarray, registers: np.ndarray) -> tuple[list[tuple[int, int]], list[int], bool]:
+    """Candidate pairs that connect one bucket, the position of one member per cluster, and whether
+    similar pairs were left out.
 
     A spanning tree grows by the member that looks most similar to any inside (Prim's method), so
     whatever similar pairs connect, the tree connects too. Each member is paired with its
     ``PARTNERS`` most similar members inside, in case the estimate misjudges some of them.
     """
-    pairs, heads = [], []
+    pairs, heads, more = [], [], False
     best = np.full(len(ids), -1.0)
     inside, outside = np.empty(0, np.int64), np.arange(len(ids))
     while len(outside):
@@ -140,27 +143,30 @@ def _compare(ids: np.ndarray, registers: np.ndarray) -> tuple[list[tuple[int, in
             near = (registers[inside] == registers[new]).mean(axis=1)
             chosen = np.argsort(-near, kind="stable")[:PARTNERS]
             pairs += [(ids[new], ids[inside[i]]) for i in chosen if near[i] >= SIMILARITY - SLACK]
+            more = more or np.count_nonzero(near >= SIMILARITY - SLACK) > PARTNERS
         near = (registers[outside] == registers[new]).mean(axis=1)
         best[outside] = np.maximum(best[outside], near)
         inside = np.append(inside, new)
-    return pairs, heads
+    return pairs, heads, more
 
 
 def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare sorted (bucket, part, doc, registers) rows bucket by bucket.
 
-    Gives (bucket, doc, other) for pairs, and (bucket, doc, null) for one member of each cluster in
-    a part of a bucket.
+    Gives (bucket, doc, other) for pairs, (bucket, doc, null) for one member of each cluster in
+    a part of a bucket, and (bucket, null, null) if similar pairs were left out.
     """
     held: list[tuple] = []
 
     def done() -> Iterator[pa.RecordBatch]:
         ids = np.array([r[2] for r in held])
         marks = np.frombuffer(b"".join(r[3] for r in held), np.uint8).reshape(len(held), -1)
-        pairs, heads = _compare(ids, marks)
+        pairs, heads, more = _compare(ids, marks)
         rows = [(int(a), int(b)) for a, b in pairs]
         if held[0][1] >= 0:
             rows += [(int(ids[i]), None) for i in heads]
+        if more:
+            rows.append((None, None))
         if rows:
             yield pa.RecordBatch.from_arrays(
                 [
@@ -181,6 +187,45 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from done()
 
 
+def _block_pairs(partners: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pair loose members with the most similar ones of other classes, block by block.
+
+    Takes sorted (bucket, loose_share, share, loose, doc, class, registers) rows. Gives (a, b) with
+    a < b, at most ``partners`` for each loose member of a block, and (null, null) if that left any out.
+    """
+
+    def done(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        loose = np.array([r[3] for r in held])
+        ids, classes = np.array([r[4] for r in held]), np.array([r[5] for r in held])
+        marks = np.frombuffer(b"".join(r[6] for r in held), np.uint8).reshape(len(held), -1)
+        others, other_classes, other_marks = ids[~loose], classes[~loose], marks[~loose]
+        a, b, more = [], [], False
+        for i in np.flatnonzero(loose):
+            near = (other_marks == marks[i]).mean(axis=1)
+            fit = np.flatnonzero((near >= SIMILARITY - SLACK) & (other_classes != classes[i]))
+            chosen = others[fit[np.argsort(-near[fit], kind="stable")[:partners]]]
+            more = more or len(fit) > partners
+            a += np.minimum(chosen, ids[i]).tolist()
+            b += np.maximum(chosen, ids[i]).tolist()
+        if more:
+            a.append(None)
+            b.append(None)
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if held and held[0][:3] != row[:3]:
+                    yield from done(held)
+                    held = []
+                held.append(row)
+        if held:
+            yield from done(held)
+
+    return compare
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(a, b, similarity) of sorted rows (hub, share, doc, text): every text against its hub's.
 
@@ -245,8 +290,53 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
 
 
-def _candidates(scratch: Scratch, unique: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of documents that share a bucket and look similar."""
+def _across(scratch: Scratch, members: DataFrame, classes: DataFrame, partners: int) -> DataFrame:
+    """Distinct similar-looking pairs (a, b) of ``members`` (bucket, doc, registers) in two classes.
+
+    In each bucket all members outside its largest class are loose, and every such pair has a loose
+    member. They meet the whole bucket in blocks of ``BUCKET_SHARE`` by ``BUCKET_SHARE`` members, so a
+    large bucket is spread over many tasks. A row (null, null) tells that more than ``partners`` fit.
+    """
+    label = classes.select(F.col("node").alias("doc"), "component")
+    named = scratch.write(
+        members.join(label, "doc", "left").select(
+            "bucket", "doc", F.coalesce("component", "doc").alias("class"), "registers"
+        )
+    )
+    sizes = (
+        named.groupBy("bucket", "class")
+        .agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("class", F.struct("n", "class")).alias("largest"),
+            F.ceil(F.sum("n") / BUCKET_SHARE).alias("shares"),
+            F.ceil((F.sum("n") - F.max("n")) / BUCKET_SHARE).alias("loose_shares"),
+        )
+        .where("loose_shares > 0")
+    )
+    placed = named.join(sizes, "bucket")
+    every = lambda shares: F.explode(F.sequence(F.lit(0).cast("long"), F.col(shares) - 1))
+    own = lambda shares: F.pmod(F.xxhash64("doc", "bucket"), F.col(shares))
+    columns = ["bucket", "loose_share", "share", "loose", "doc", "class", "registers"]
+    whole = placed.withColumns({"loose": F.lit(False), "share": own("shares"), "loose_share": every("loose_shares")})
+    loose = placed.where(F.col("class") != F.col("largest")).withColumns(
+        {"loose": F.lit(True), "loose_share": own("loose_shares"), "share": every("shares")}
+    )
+    return (
+        whole.select(columns)
+        .unionByName(loose.select(columns))
+        .repartition("bucket", "loose_share", "share")
+        .sortWithinPartitions("bucket", "loose_share", "share", "doc")
+        .mapInArrow(_block_pairs(partners), "a long, b long")
+        .distinct()
+    )
+
+
+def _candidates(scratch: Scratch, unique: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (a, b), a < b, of documents that share a bucket and look similar.
+
+    Also gives the members (bucket, doc, registers) of buckets where such pairs were left out.
+    """
     rows = scratch.write(unique.select("doc", F.explode("bands").alias("bucket")))
     # Near-copies often share several buckets; of those with the same members one is enough.
     sets = rows.groupBy("bucket").agg(
@@ -276,12 +366,17 @@ def _candidates(scratch: Scratch, unique: DataFrame) -> DataFrame:
 
     first = compare(members)
     heads = (
-        first.where("other is null")
+        first.where("doc is not null and other is null")
         .join(unique.select("doc", "registers"), "doc")
         .select("bucket", F.lit(-1).cast("long").alias("part"), "doc", "registers")
     )
-    found = first.where("other is not null").unionByName(compare(heads))
-    return found.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
+    found = first.unionByName(compare(heads))
+    pairs = found.where("other is not null").select(
+        F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")
+    )
+    unfinished = found.where("doc is null").select("bucket").distinct()
+    left = rows.join(unfinished, "bucket").join(unique.select("doc", "registers"), "doc")
+    return pairs.distinct(), left.select("bucket", "doc", "registers")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -305,14 +400,26 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
         .dropDuplicates(["doc"])
         .select("doc", "bands", "registers")
     )
-    pairs = scratch.write(_candidates(scratch, unique))
+    candidates, unfinished = _candidates(scratch, unique)
+    pairs, unfinished = scratch.write(candidates), scratch.write(unfinished)
     # One pair per document connects most groups; only pairs that would join two classes remain.
     tree = scratch.write(pairs.groupBy("b").agg(F.min("a").alias("a")))
     links = scratch.write(_links(scratch, tree, texts, similarity))
     untried = pairs.join(tree, ["a", "b"], "left_anti")
     apart = scratch.write(_apart(untried, connected_components(scratch, links)))
-    more = _links(scratch, apart, texts, similarity)
-    classes = connected_components(scratch, scratch.write(links.unionByName(more)))
+    links = scratch.write(links.unionByName(_links(scratch, apart, texts, similarity)))
+    classes = connected_components(scratch, links)
+    tested, partners, more = tree.select("a", "b").unionByName(apart), PARTNERS, not unfinished.isEmpty()
+    while more:
+        partners *= MORE_PARTNERS
+        found = scratch.write(_across(scratch, unfinished, classes, partners))
+        more = not found.where("a is null").isEmpty()
+        untried = scratch.write(found.where("a is not null").join(tested, ["a", "b"], "left_anti"))
+        tested = tested.unionByName(untried)
+        new = scratch.write(_links(scratch, untried, texts, similarity))
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            classes = connected_components(scratch, links)
     named = first.join(classes.withColumnRenamed("node", "first"), "first", "left").select(
         "copy", F.coalesce("component", "first").alias("class_id")
     )
