@@ -31,7 +31,8 @@ SLACK = 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 #: Members that a newcomer is paired with while a bucket is connected; each later pass over those
 #: still apart allows ``MORE_PARTNERS`` times as many.
 PARTNERS, MORE_PARTNERS = 5, 4
-#: Larger buckets are first compared in shares of about this many members.
+#: Larger buckets are first compared in shares of about this many members, dealt twice, so that the
+#: members of one group soon share a class.
 BUCKET_SHARE = 2048
 #: Texts compared with one copy of their common partner.
 HUB_SHARE = 512
@@ -123,22 +124,19 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _compare(ids: np.ndarray, registers: np.ndarray) -> tuple[list[tuple[int, int]], list[int], bool]:
-    """Candidate pairs that connect one bucket, the position of one member per cluster, and whether
-    similar pairs were left out.
+def _compare(ids: np.ndarray, registers: np.ndarray) -> tuple[list[tuple[int, int]], bool]:
+    """Candidate pairs that connect one bucket, and whether similar pairs were left out.
 
     A spanning tree grows by the member that looks most similar to any inside (Prim's method), so
     whatever similar pairs connect, the tree connects too. Each member is paired with its
     ``PARTNERS`` most similar members inside, in case the estimate misjudges some of them.
     """
-    pairs, heads, more = [], [], False
+    pairs, more = [], False
     best = np.full(len(ids), -1.0)
     inside, outside = np.empty(0, np.int64), np.arange(len(ids))
     while len(outside):
         pick = best[outside].argmax()
         new, outside = outside[pick], np.delete(outside, pick)
-        if best[new] < SIMILARITY:
-            heads.append(new)
         if best[new] >= SIMILARITY - SLACK:
             near = (registers[inside] == registers[new]).mean(axis=1)
             chosen = np.argsort(-near, kind="stable")[:PARTNERS]
@@ -147,25 +145,23 @@ def _compare(ids: np.ndarray, registers: np.ndarray) -> tuple[list[tuple[int, in
         near = (registers[outside] == registers[new]).mean(axis=1)
         best[outside] = np.maximum(best[outside], near)
         inside = np.append(inside, new)
-    return pairs, heads, more
+    return pairs, more
 
 
 def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare sorted (bucket, part, doc, registers) rows bucket by bucket.
 
-    Gives (bucket, doc, other) for pairs, (bucket, doc, null) for one member of each cluster in
-    a part of a bucket, and (bucket, null, null) if similar pairs were left out.
+    Gives (bucket, doc, other) for pairs, and (bucket, null, null) if similar pairs were left out, as
+    they are between the parts of a bucket.
     """
     held: list[tuple] = []
 
     def done() -> Iterator[pa.RecordBatch]:
         ids = np.array([r[2] for r in held])
         marks = np.frombuffer(b"".join(r[3] for r in held), np.uint8).reshape(len(held), -1)
-        pairs, heads, more = _compare(ids, marks)
+        pairs, more = _compare(ids, marks)
         rows = [(int(a), int(b)) for a, b in pairs]
-        if held[0][1] >= 0:
-            rows += [(int(ids[i]), None) for i in heads]
-        if more:
+        if more or held[0][1] >= 0:
             rows.append((None, None))
         if rows:
             yield pa.RecordBatch.from_arrays(
@@ -352,25 +348,19 @@ def _candidates(scratch: Scratch, unique: DataFrame) -> tuple[DataFrame, DataFra
         .select("bucket", "members")
     )
     shares = F.ceil(F.col("members") / BUCKET_SHARE)
+    dealt = lambda deal: F.pmod(F.xxhash64("doc", "bucket", F.lit(deal)), shares) * 2 + deal
+    parts = F.when(shares > 1, F.array(dealt(0), dealt(1))).otherwise(F.array(F.lit(-1).cast("long")))
     members = (
         rows.join(sizes, "bucket")
-        .withColumn("part", F.when(shares > 1, F.pmod(F.xxhash64("doc", "bucket"), shares)).otherwise(-1))
+        .withColumn("part", F.explode(parts))
         .join(unique.select("doc", "registers"), "doc")
         .select("bucket", "part", "doc", "registers")
     )
-    schema = "bucket long, doc long, other long"
-
-    def compare(group: DataFrame) -> DataFrame:
-        dealt = group.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "doc")
-        return scratch.write(dealt.mapInArrow(_bucket_pairs, schema))
-
-    first = compare(members)
-    heads = (
-        first.where("doc is not null and other is null")
-        .join(unique.select("doc", "registers"), "doc")
-        .select("bucket", F.lit(-1).cast("long").alias("part"), "doc", "registers")
+    found = scratch.write(
+        members.repartition("bucket", "part")
+        .sortWithinPartitions("bucket", "part", "doc")
+        .mapInArrow(_bucket_pairs, "bucket long, doc long, other long")
     )
-    found = first.unionByName(compare(heads))
     pairs = found.where("other is not null").select(
         F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")
     )
