@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from lanewatch.llm.expressions import bind
 
-#: Word positions that each mask looks at.
-MASKS = ((0, 1, 2, 4, 7, 8), (0, 2, 3, 5, 6, 8))
-SPAN = 9
-#: Documents are hashed at every ``STEP``-th word, items at every word.
-STEP = 4
+#: Word positions that a seed looks at. Whichever two of ``PASSAGE`` words are replaced, a seed at one
+#: of the passage's words has all of its positions intact.
+MASK = (0, 1, 3, 6, 7)
+SPAN = 8
 #: A passage leaks if ``MIN_EQUAL`` of ``PASSAGE`` words in line are equal.
 PASSAGE, MIN_EQUAL = 13, 11
 #: Seeds of items up to this many are sent to every executor (24 bytes each); more are shuffled.
@@ -33,28 +32,17 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(words: Column, step: int) -> Column:
-    """(at, seed) for every mask at every ``step``-th word; none in texts shorter than a mask."""
-
-    def all_masks(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(hashes) - SPAN, F.lit(step))
-        seeds = F.flatten(
-            F.transform(
-                starts,
-                lambda i: F.array(
-                    *[
-                        F.struct(
-                            i.alias("at"),
-                            F.xxhash64(F.lit(m), *[F.get(hashes, i + o) for o in mask]).alias("seed"),
-                        )
-                        for m, mask in enumerate(MASKS)
-                    ]
-                ),
-            )
+def _seeds(words: Column) -> Column:
+    """(at, seed) for the mask at every word; none in texts shorter than the mask."""
+
+    def masked(hashes: Column) -> Column:
+        seeds = F.transform(
+            F.sequence(F.lit(0), F.size(hashes) - SPAN, F.lit(1)),
+            lambda i: F.struct(i.alias("at"), F.xxhash64(*[F.get(hashes, i + o) for o in MASK]).alias("seed")),
         )
         return F.when(F.size(hashes) >= SPAN, seeds)
 
-    return bind(words, all_masks)
+    return bind(words, masked)
 
 
 def _equal_words(doc: Column, item: Column, shift: Column, block: Column) -> Column:
@@ -90,13 +78,13 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         .where(F.size("item_words") >= PASSAGE)
     )
     n_seeds = texts.agg(F.sum(F.size("item_words"))).first()[0] or 0
-    small = n_seeds * len(MASKS) <= BROADCAST_SEEDS
+    small = n_seeds <= BROADCAST_SEEDS
     local = F.broadcast if small else lambda rows: rows
-    targets = texts.select("item", F.explode(_seeds(F.col("item_words"), 1)).alias("s")).select(
+    targets = texts.select("item", F.explode(_seeds(F.col("item_words"))).alias("s")).select(
         "item", F.col("s.seed").alias("seed"), F.col("s.at").alias("place")
     )
     probes = docs.select(
-        F.col("doc_id").alias("doc"), F.explode(_seeds(word_hashes(F.col("text")), STEP)).alias("s")
+        F.col("doc_id").alias("doc"), F.explode(_seeds(word_hashes(F.col("text")))).alias("s")
     ).select("doc", F.col("s.seed").alias("seed"), F.col("s.at").alias("at"))
     hits = (
         probes.join(local(targets), "seed")
