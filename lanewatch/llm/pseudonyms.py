@@ -38,6 +38,9 @@ PATTERNS = {
     "phone": PHONE,
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Limits of a card number that other numbers may stand beside.
+CARD_START, CARD_END = r"(?<![0-9A-Za-z+]|[^0-9]-|^-)", r"(?![0-9A-Za-z])"
+CARD_SIZES = range(19, 12, -1)
 
 #: Dates from 1900-01-01 to 2099-08-04 form a domain of 270 x 270 days.
 FIRST_DAY, DAY_SIDE = "1900-01-01", 270
@@ -126,6 +129,34 @@ def luhn_sum(digits: Column) -> Column:
     )
 
 
+def _valid_cards(text: Column) -> Column:
+    """Card numbers with a valid check digit, longest first, also those among other numbers.
+
+    A number that runs into a longer one after it is left out, since it would hide that one.
+    """
+    runs = [
+        F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=([0-9](?:[ -]?[0-9]){{{n - 1}}}){CARD_END})"), F.lit(1))
+        for n in CARD_SIZES
+    ]
+    valid = F.filter(F.array_distinct(F.concat(*runs)), lambda c: luhn_sum(_only_digits(c)) % 10 == 0)
+    placed = F.transform(
+        valid, lambda c: F.struct(c.alias("card"), F.instr(text, c).alias("at"), F.length(_only_digits(c)).alias("n"))
+    )
+
+    def hidden(c: Column, cards: Column) -> Column:
+        end = c["at"] + F.length(c["card"])
+        return F.exists(cards, lambda d: (d["n"] > c["n"]) & (d["at"] > c["at"]) & (d["at"] < end))
+
+    return bind(placed, lambda cards: F.transform(F.filter(cards, lambda c: ~hidden(c, cards)), lambda c: c["card"]))
+
+
+def _pattern(text: Column) -> Column:
+    """``ANY`` for a text with long numbers: its valid card numbers take the place of the card pattern."""
+    listed = F.concat_ws("|", _valid_cards(text), F.lit("(?!)"))
+    cards = F.concat(F.lit(f"{CARD_START}(?:"), listed, F.lit(f"){CARD_END}"))
+    return F.concat_ws("|", *[cards if kind == "card" else F.lit(f"(?:{p})") for kind, p in PATTERNS.items()])
+
+
 def _card(value: Column, key: str) -> Column:
     def renumber(digits: Column) -> Column:
         payload = digits.substr(F.lit(1), F.length(digits) - 1)
@@ -298,10 +329,12 @@ def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
 
         return bind(replaced, joined)
 
-    parts = F.struct(
-        F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("value"),
-        F.split(text, ANY, -1).alias("gap"),
-    )
+    def cut(pattern: Column) -> Column:
+        return F.struct(
+            F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("gap")
+        )
+
+    parts = F.when(text.rlike(CARD), bind(_pattern(text), cut)).otherwise(cut(F.lit(ANY)))
     untouched = F.struct(text.alias("text"), F.array().cast("array<string>").alias("kinds"))
     made = docs.select(
         F.col(id_col), F.when(text.rlike(ANY), bind(parts, rewrite)).otherwise(untouched).alias("made")
