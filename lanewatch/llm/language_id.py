@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-#: Most training windows per language, and most languages that the network can learn.
-SAMPLE_PER_LANGUAGE, MAX_LANGUAGES = 1500, 64
+#: Most training windows per language, and in total. Many languages share the total evenly, but each
+#: may have ``LEAST_SAMPLE``, so that none is left out.
+SAMPLE_PER_LANGUAGE, SAMPLE_TOTAL, LEAST_SAMPLE = 1500, 96_000, 50
 UNDETERMINED = "und"
 ROWS = 200
 
@@ -136,7 +137,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNet | None:
-    """Fit a network on at most ``per_language`` passages of each language in ``lang``.
+    """Fit a network on about ``per_language`` passages, or fewer, of every language in ``lang``.
 
     Each sampled document gives one passage from a pseudo-random place. Null texts and labels and
     held-out documents are left out. Returns None if fewer than one language is labelled.
@@ -144,17 +145,17 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNet |
     usable = docs.where(
         F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id"))
     ).select("lang", "text", "doc_id")
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
         return None
+    per_language = min(per_language, max(LEAST_SAMPLE, SAMPLE_TOTAL // len(counts)))
     draw = F.xxhash64("doc_id", F.lit("sample"))
-    share = F.lit(0.0)
-    for row in counts:
-        part = min(1.0, per_language / row["count"])
-        share = F.when(F.col("lang") == row["lang"], F.lit(part)).otherwise(share)
+    shares = [(lang, min(1.0, per_language / n)) for lang, n in counts.items()]
+    shares = F.broadcast(docs.sparkSession.createDataFrame(shares, "lang string, share double"))
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     rows = (
-        usable.where(F.pmod(draw, F.lit(1_000_000)) < share * 1_000_000)
+        usable.join(shares, "lang")
+        .where(F.pmod(draw, F.lit(1_000_000)) < F.col("share") * 1_000_000)
         .select("doc_id", "lang", F.col("text").substr(place, F.lit(WINDOW)).alias("passage"))
         .limit(2 * per_language * len(counts))
         .collect()
