@@ -34,11 +34,15 @@ ENTROPY_CLASSES = {
     "hexadecimal": (r"^(?:[0-9a-f]+|[0-9A-F]+)$", 2.9),
     "base64": (r"^.*$", 3.7),
 }
+#: A word in lower, upper, capitalised or camel case. Two-letter humps stand only beside longer ones:
+#: letters in random case would often pass otherwise.
+_HUMP = r"[A-Z][a-z]{2,}(?:[A-Z][a-z])?"
+WORD = rf"(?:[A-Z]+|[a-z]+(?:{_HUMP})*|(?:[A-Z][a-z])?(?:{_HUMP})+|[A-Z][a-z])"
 #: Harmless strings that look random: numbers, UUIDs, and words joined by punctuation.
 ALLOWED = (
     r"^[0-9_=/+-]+$",
     r"^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^[+/_=-]*[A-Za-z]+(?:[+/_=-]+[A-Za-z]+)*[+/_=-]*$",
+    rf"^[+/_=-]*{WORD}(?:[+/_=-]+{WORD})*[+/_=-]*$",
 )
 
 
