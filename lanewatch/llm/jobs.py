@@ -21,10 +21,13 @@ from lanewatch.llm import (
     quality,
     repeated_spans,
     secret_scan,
+    sharding,
+    whitening,
 )
 from lanewatch.session import table_path
 
 VOCABULARY = "word_bpe_49k.json"
+SHARDS = 40
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +97,13 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.find_leaks(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document among 40 equal shards, and its shard once there are 41."""
+    return sharding.shard_report(spark, read_table(spark, data_dir, "documents"), sharding.even_tree(SHARDS))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four strongest directions of all of them, scaled to unit variance."""
+    return whitening.whitening_report(spark, read_table(spark, data_dir, "embeddings"))
