@@ -348,19 +348,35 @@ def batch_losses(scored: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     )
 
 
+#: Rounds of the keyed shuffle; each moves about half of all places.
+SHUFFLE_ROUNDS = 48
+
+
+def shuffled_place(place: Column, n: int, seed: int, *key: Column) -> Column:
+    """Where ``place`` (0 to ``n`` - 1) goes in an order drawn from ``seed`` and ``key``.
+
+    The swap-or-not shuffle: each round pairs up all places by a random sum and swaps a pair or not
+    by the hash of its larger place. So every place is computed on its own, without a sort.
+    """
+    draw = lambda round_, *more: F.xxhash64(F.lit(seed), *key, round_, *more)
+
+    def step(at: Column, round_: Column) -> Column:
+        partner = F.pmod(F.pmod(draw(round_), F.lit(n)) - at, F.lit(n))
+        return F.when(draw(round_, F.greatest(at, partner)) % 2 == 0, partner).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), place.cast("long"), step)
+
+
 def sample_episodes(batches: DataFrame, episodes: int = 100, budget: int | None = None,
                     seed: int = 42, key: str = "batch_id") -> DataFrame:
     """Each episode visits its own seeded order of the batches, cut to the budget.
 
-    Episodes are generated per batch row (no join); the order within an episode is a
-    two-level global index over a seeded hash, so no episode is sorted in one task.
+    Batches are numbered once. An episode's order is a keyed permutation of these numbers, computed
+    row by row, so episodes add no sort, shuffle or join.
     """
-    distinct = batches.select(key).distinct()
-    per_episode = distinct.withColumn("episode", F.explode(F.sequence(F.lit(0), F.lit(episodes - 1)))).withColumn(
-        "_h", hash_order_key(seed, "episode", key)
-    )
-    order = GlobalOrder(per_episode, ["_h", key], partition_by=["episode"])
-    ranked = order.finish(order.with_index(order.df, "step"))
+    numbered, n = global_index(batches.select(key).distinct(), [key], name="_number")
+    every = numbered.withColumn("episode", F.explode(F.sequence(F.lit(0), F.lit(episodes - 1))))
+    placed = every.withColumn("step", shuffled_place(F.col("_number"), max(n, 1), seed, F.col("episode")))
     if budget is not None:
-        ranked = ranked.where(F.col("step") < F.lit(int(budget)))
-    return ranked.select(F.col("episode").cast("int"), F.col("step").cast("long"), key)
+        placed = placed.where(F.col("step") < F.lit(int(budget)))
+    return placed.select(F.col("episode").cast("int"), F.col("step").cast("long"), key)

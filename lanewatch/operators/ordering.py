@@ -4,8 +4,8 @@ File order, positional splits and seeded shuffles all need a row's position in a
 order. A window with no PARTITION BY would sort everything in one task, so we work in two
 levels instead:
 
-1. One aggregate over the order column (min, max, count) sizes contiguous *buckets* of the
-   order key; each bucket is one window partition of bounded size.
+1. A sample of the order column gives contiguous *buckets* of about equally many rows; each
+   bucket is one window partition of bounded size, however unevenly the values are spread.
 2. Positions, neighbours and running sums are computed inside each bucket.
 3. A summary with one row per bucket (count, first row, sum) gives each bucket its offset;
    it is broadcast back. Its size is the bucket count, which we chose, not the data size.
@@ -24,14 +24,76 @@ from pyspark.sql import functions as F
 
 BUCKET = "_order_bucket"
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
+#: Sampled values per bucket. A bucket of twice its share would be eight standard deviations off.
+SAMPLES_PER_BUCKET = 64
+#: The sample and the cuts reach the driver, so beyond this many buckets they grow instead.
+MAX_BUCKETS = 1 << 15
+#: Ranges counted in one pass when the value at a position is looked up.
+COUNTED_RANGES = 1 << 12
+
+
+def cut_points(df: DataFrame, key: str, n: int, buckets: int, seed: int = 0) -> list[int]:
+    """Values that cut ``key`` into at most ``buckets`` ranges of about equally many of the ``n`` rows.
+
+    They are quantiles of a sample. Equal values stay in one range.
+    """
+    if buckets < 2:
+        return []
+    share = min(1.0, buckets * SAMPLES_PER_BUCKET / n)
+    values = df.select(F.col(key).cast("long").alias("value")).where("value is not null")
+    found = sorted((values.sample(share, seed) if share < 1 else values).toArrow().column("value").to_pylist())
+    return sorted({found[len(found) * i // buckets] for i in range(1, buckets)} - {found[0]}) if found else []
+
+
+def range_of(value: Column, cuts: Sequence[int]) -> Column:
+    """How many of the sorted ``cuts`` are at most ``value``, by binary search; 0 for NULL."""
+    if not cuts:
+        return F.lit(0)
+    listed = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))])
+    passed = lambda low, step: F.get(listed, low + step - 1) <= value
+    return F.aggregate(steps, F.lit(0), lambda low, step: F.when(passed(low, step), low + step).otherwise(low))
+
+
+def values_at(df: DataFrame, key: str, positions: Sequence[int]) -> list[int | None]:
+    """The values of the unique whole-number column ``key`` at 0-based ``positions`` of its order.
+
+    Rows are only counted, never sorted or moved: each pass counts those in equal ranges of values
+    and goes on inside the range that holds the position. A position past the end gives None.
+    """
+    ends = df.agg(F.min(key), F.max(key), F.count(key)).first()
+    open_ = {i: (int(ends[0]), int(ends[1]), p) for i, p in enumerate(positions) if p < ends[2]}
+    found: list[int | None] = [None] * len(positions)
+    while open_:
+        ranges = [
+            F.expr(
+                f"struct({i} as position, case when `{key}` between {low} and {high} "
+                f"then (cast(`{key}` as decimal(38, 0)) - {low}) div {(high - low) // COUNTED_RANGES + 1} end as range)"
+            )
+            for i, (low, high, _) in open_.items()
+        ]
+        inside = df.select(F.inline(F.array(*ranges))).where("range is not null")
+        rows = inside.groupBy("position", "range").count().collect()
+        for i, (low, high, skip) in list(open_.items()):
+            width = (high - low) // COUNTED_RANGES + 1
+            for part, n in sorted((r["range"], r["count"]) for r in rows if r["position"] == i):
+                if skip < n:
+                    break
+                skip -= n
+            low += part * width
+            open_[i] = (low, min(high, low + width - 1), skip)
+            if width == 1:
+                found[i] = low
+                del open_[i]
+    return found
 
 
 class GlobalOrder:
-    """Bucketing of ``df`` along ``order_by`` (first column numeric; the rest break ties).
+    """Bucketing of ``df`` along ``order_by`` (first column a whole number; the rest break ties).
 
     ``min_buckets`` defaults to the cluster's default parallelism so that small inputs still
-    spread over all cores; ``rows_per_bucket`` bounds the rows a bucket holds when the first
-    order column is unique.
+    spread over all cores; ``rows_per_bucket`` bounds the rows a bucket holds (at most twice as
+    many, up to ``MAX_BUCKETS`` buckets) when the first order column is unique.
     """
 
     def __init__(
@@ -45,21 +107,11 @@ class GlobalOrder:
         self.order_by = list(order_by)
         self.keys = list(partition_by)
         key = self.order_by[0]
-        stats = df.agg(
-            F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")
-        ).first()
-        self.n = int(stats["n"])
+        self.n = df.count()
         if min_buckets is None:
             min_buckets = df.sparkSession.sparkContext.defaultParallelism
-        if self.n == 0:
-            self.lo, self.width = 0, 1
-        else:
-            self.lo = int(stats["lo"])
-            span = int(stats["hi"]) - self.lo + 1
-            n_buckets = max(1, min(self.n, max(math.ceil(self.n / rows_per_bucket), min_buckets)))
-            self.width = max(1, math.ceil(span / n_buckets))
-        bucket = F.expr(f"(cast(`{key}` as bigint) - {self.lo}L) div {self.width}L")
-        self.df = df.withColumn(BUCKET, bucket)
+        buckets = min(self.n, MAX_BUCKETS, max(math.ceil(self.n / rows_per_bucket), min_buckets))
+        self.df = df.withColumn(BUCKET, range_of(F.col(key).cast("long"), cut_points(df, key, self.n, buckets)))
 
     # -- windows -----------------------------------------------------------------
     def _inner(self) -> Window:

@@ -22,8 +22,8 @@ from lanewatch.functions.clock import (
     time_from_parts,
     time_band,
 )
-from lanewatch.session import checkpoint_dir
-from lanewatch.operators.ordering import BUCKET, DEFAULT_ROWS_PER_BUCKET, GlobalOrder, global_index
+from lanewatch.operators.ordering import BUCKET, DEFAULT_ROWS_PER_BUCKET, GlobalOrder, values_at
+from lanewatch.session import stored
 
 SERIES_KEYS = ("node_id", "link_id", "lane")
 MEASURES = ("volume", "speed", "occupancy")
@@ -154,8 +154,8 @@ def unparsed(df: DataFrame, time_col: str = "time") -> DataFrame:
 
 
 def fill_measures(df: DataFrame, cols: Sequence[str] = MEASURES) -> DataFrame:
-    """Missing measures become 0.0; keys and sensor error codes (-1) are untouched."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in cols})
+    """Missing measures (NULL or NaN) become 0.0; keys and sensor error codes (-1) are untouched."""
+    return df.withColumns({c: F.coalesce(F.nanvl(F.col(c), F.lit(0.0)), F.lit(0.0)) for c in cols})
 
 
 def with_time_bands(df: DataFrame, time_col: str = "time", dtype: str = "int") -> DataFrame:
@@ -196,22 +196,23 @@ def split_by_position(
     order_by: str = "first_rec_id",
     train: float = 0.7,
     validation: float = 0.2,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """First floor(n*train) rows train, next floor(n*validation) validate, the rest test.
 
-    Products are in double precision (n = 90 gives 62/18/10). Positions come from the
-    two-level global index, so no single task sorts the table.
+    Products are in double precision (n = 90 gives 62/18/10). Only the two values of the unique
+    column ``order_by`` where a split begins are looked up, by counting, so no row is sorted or
+    moved; ``df`` should be stored, since it is read several times.
     """
-    indexed, n = global_index(df, [order_by], name="_pos", rows_per_bucket=rows_per_bucket)
+    n = df.count()
     n_train = int(n * train)
-    n_val = int(n * validation)
+    first_validation, first_test = values_at(df, order_by, [n_train, n_train + int(n * validation)])
+    before = lambda value: F.lit(True) if value is None else F.col(order_by) < value
     split = (
-        F.when(F.col("_pos") < n_train, F.lit(SPLIT_TRAIN))
-        .when(F.col("_pos") < n_train + n_val, F.lit(SPLIT_VALIDATION))
+        F.when(before(first_validation), F.lit(SPLIT_TRAIN))
+        .when(before(first_test), F.lit(SPLIT_VALIDATION))
         .otherwise(F.lit(SPLIT_TEST))
     )
-    return indexed.withColumn("split", split).drop("_pos")
+    return df.withColumn("split", split)
 
 
 def clean_readings(feed: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -235,15 +236,11 @@ def prepare_readings(
 ) -> DataFrame:
     """Clean readings with a positional 70/20/10 ``split`` (file order).
 
-    The split needs the count and order of the cleaned rows, so the cleaned readings are
-    checkpointed once (to the shared checkpoint folder) instead of being recomputed for
-    the count, the bucket sizes and the final pass.
+    The split looks up positions among the cleaned rows, so these are stored once (in the shared
+    checkpoint folder) instead of being recomputed; looking up reads one column.
     """
     clean = clean_readings(feed, rows_per_bucket)
-    if materialize:
-        checkpoint_dir(feed.sparkSession)
-        clean = clean.checkpoint()
-    return split_by_position(clean, rows_per_bucket=rows_per_bucket)
+    return split_by_position(stored(clean, "clean-readings") if materialize else clean)
 
 
 def latest_readings(

@@ -23,6 +23,7 @@ from lanewatch.operators import adapt as A
 from lanewatch.operators import detect as D
 from lanewatch.operators import drift as R
 from lanewatch.operators import model_ops as MO
+from lanewatch.operators import training as T
 from lanewatch.operators import windows as W
 from lanewatch.plans.common import persist_table
 from lanewatch.plans.drift_jobs import q_values_by_episode_job
@@ -31,13 +32,11 @@ from lanewatch.session import output_dir, path_exists
 
 CFG = N.Config()
 EPOCHS = 10
-LEARNING_RATE = 1e-3
 SEED = 0
 
-
-# Parts that training and fine-tuning average. The number changes the weights, so it follows
-# neither the cluster nor the data; raise it for larger corpora.
-TRAINING_SHARDS = 8
+# Models that one job trains side by side and averages. The number changes the weights, so it
+# follows neither the cluster nor the data.
+AVERAGED_SHARDS = 8
 
 
 def split_rows(spark: SparkSession, data_dir: str, train: float = 0.7, validation: float = 0.2) -> DataFrame:
@@ -91,10 +90,8 @@ def _weights_dir(spark: SparkSession, data_dir: str) -> str:
     return f"{output_dir(spark, 'train_reconstruction_model')}/{tag}"
 
 
-def _train(spark: SparkSession, data_dir: str, n_shards: int = TRAINING_SHARDS) -> tuple[dict, DataFrame]:
-    checkpoint_dir(spark)
-    windows = model_windows(spark, data_dir).where(F.col("split") == "train").checkpoint()
-    return MO.fit_model(windows, CFG, EPOCHS, LEARNING_RATE, n_shards=n_shards, seed=SEED)
+def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_windows(spark, data_dir).where(F.col("split") == "train")
 
 
 def trained_weights(spark: SparkSession, data_dir: str) -> dict[str, np.ndarray]:
@@ -113,7 +110,7 @@ def loss_reference(spark: SparkSession, data_dir: str) -> tuple[float, float]:
 def train_reconstruction_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one autoencoder for all lanes; write weights, the batch loss log and loss
     statistics; return the batch loss log."""
-    params, log = _train(spark, data_dir)
+    params, log = T.fit_model(training_windows(spark, data_dir), CFG, EPOCHS, seed=SEED)
     where = _weights_dir(spark, data_dir)
     MO.weights_frame(spark, params).write.mode("overwrite").parquet(f"{where}/weights")
     log.write.mode("overwrite").parquet(f"{where}/loss_log")
@@ -123,8 +120,11 @@ def train_reconstruction_model_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def fit_model_distributed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard-averaged training; returns the epoch loss log (epoch, loss, n_batches)."""
-    _, log = _train(spark, data_dir)
+    """Models trained side by side and averaged after each epoch; returns the epoch loss log
+    (epoch, loss, n_batches)."""
+    _, log = MO.fit_by_averaging(
+        training_windows(spark, data_dir), CFG, EPOCHS, n_shards=AVERAGED_SHARDS, seed=SEED
+    )
     return R.epoch_losses(log.checkpoint())
 
 
@@ -156,7 +156,7 @@ def fine_tune_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     val = model_windows(spark, data_dir).where(F.col("split") == "validation").checkpoint()
     out = None
     for scope in R.ACTIONS:
-        tuned, log = MO.fine_tune(val, params, scope, CFG)
+        tuned, log = T.fine_tune(val, params, scope, CFG)
         scored = MO.score_windows(val, tuned, CFG)
         after = scored.agg(F.avg(D.clean_error()).alias("loss_after_scope")).first()[0]
         log = log.withColumn("scope", F.lit(scope)).withColumn("validation_loss_after", F.lit(after))
@@ -182,15 +182,16 @@ def trial_actions_job(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
 
 
 def adapt_model_to_drift_job(spark: SparkSession, data_dir: str, episodes: int = 100,
-                             n_shards: int = TRAINING_SHARDS) -> DataFrame:
-    """Q-learning adaptation on validation batches; writes the best episode's weights,
-    the Q-table and the transition log; returns the Q-table."""
+                             n_shards: int = AVERAGED_SHARDS) -> DataFrame:
+    """Q-learning adaptation on validation batches; writes the best episode's weights and
+    their batch losses, the Q-table and the transition log; returns the Q-table."""
     params = trained_weights(spark, data_dir)
     mean, std = loss_reference(spark, data_dir)
     checkpoint_dir(spark)
     val = model_windows(spark, data_dir).where(F.col("split") == "validation").checkpoint()
-    best, q, log, _ = A.adapt_model(val, params, mean, std, CFG, episodes=episodes, n_shards=n_shards)
+    best, q, log, _, losses = A.adapt_model(val, params, mean, std, CFG, episodes=episodes, n_shards=n_shards)
     job = "adapt_model_to_drift"
     persist_table(MO.weights_frame(spark, best), job, "weights")
+    persist_table(losses, job, "batch_losses")
     persist_table(log, job, "transitions")
     return persist_table(q, job, "q_table")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every lanewatch job relies on: adaptive execution (runtime broadcast of small
 # sides, skew splitting, partition coalescing), UTC session time and Arrow transfer.
@@ -51,6 +52,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder in the checkpoint folder and read back.
+
+    This cuts the lineage like a checkpoint, but later passes read only the columns they need.
+    """
+    path = _join(checkpoint_dir(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """Folder where a job named ``name`` writes its tables.
 

@@ -62,7 +62,7 @@ def test_number_days_per_series(spark):
 @pytest.mark.parametrize("n,expected", [(10, (7, 2, 1)), (90, (62, 18, 10)), (1, (0, 0, 1)), (0, (0, 0, 0))])
 def test_split_sizes(spark, n, expected):
     df = spark.createDataFrame([(i,) for i in range(n)], "first_rec_id long")
-    out = P.split_by_position(df, rows_per_bucket=3)
+    out = P.split_by_position(df)
     counts = {r.split: r["count"] for r in out.groupBy("split").count().collect()}
     assert tuple(counts.get(s, 0) for s in ("train", "validation", "test")) == expected
     if n:

@@ -27,7 +27,7 @@ def test_global_index_is_a_dense_order(spark, ids, rows_per_bucket):
 @given(st.integers(0, 400))
 def test_splits_partition_the_input(spark, n):
     df = spark.createDataFrame([(i * 3,) for i in range(n)], "first_rec_id long")
-    out = P.split_by_position(df, rows_per_bucket=17)
+    out = P.split_by_position(df)
     counts = {r.split: r["count"] for r in out.groupBy("split").count().collect()}
     assert sum(counts.values()) == n
     assert counts.get("train", 0) == int(n * 0.7) and counts.get("validation", 0) == int(n * 0.2)
