@@ -195,7 +195,7 @@ def series_window_counts(df: DataFrame, keys: Sequence[str] = WINDOW_KEYS,
 
 # -- array expressions over a window's ``x`` (steps x features) -------------------------
 
-def subsample(x: Column, resolution: int) -> Column:
+def subsample(x: Column, resolution: Column | int) -> Column:
     """Every ``resolution``-th step from step 0, unchanged (no averaging)."""
     return F.filter(x, lambda _v, i: i % resolution == 0)
 

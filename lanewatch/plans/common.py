@@ -1,14 +1,11 @@
-"""Shared plumbing for jobs: table paths and writing a result then reading it back."""
+"""Shared plumbing for jobs: table paths, and tables that each run replaces."""
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.session import output_dir, table_path
-from lanewatch.sources.writers import write_splits, write_table
+from lanewatch.sources.versions import publish, read_current
 
 START_DATE = "2024-03-04"
 
@@ -17,24 +14,16 @@ def path(data_dir: str, name: str) -> str:
     return table_path(data_dir, name)
 
 
-def _new_folder(spark: SparkSession, job: str, table: str) -> str:
-    """A folder of this call's own, so that no run replaces or mixes with another's result."""
-    return f"{output_dir(spark, job)}/{table}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
-
-
 def persist_table(df: DataFrame, job: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to a new folder of ``table`` of ``job`` and return it read back.
-
-    Reading the written table back cuts the lineage: later actions start from the stored
-    result instead of recomputing the job. Folder names begin with the time of writing.
-    """
-    out = _new_folder(df.sparkSession, job, table)
-    write_table(df, out, partition_by=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(out).select(*df.columns)
+    """Make ``df`` the current ``table`` of ``job`` and return it read back."""
+    return publish(df, f"{output_dir(df.sparkSession, job)}/{table}", layout=partition_by)
 
 
 def persist_splits(df: DataFrame, job: str, table: str) -> DataFrame:
-    """Write one partition per split to a new folder and return exactly these rows."""
-    out = _new_folder(df.sparkSession, job, table)
-    write_splits(df, out)
-    return df.sparkSession.read.schema(df.schema).parquet(out).select(*df.columns)
+    """Replace the splits of ``table`` that ``df`` holds, and return exactly these rows."""
+    return publish(df, f"{output_dir(df.sparkSession, job)}/{table}", split_col="split")
+
+
+def current_table(spark: SparkSession, job: str, table: str, split_col: str | None = None) -> DataFrame:
+    """What the latest run of ``job`` stored as ``table``."""
+    return read_current(spark, f"{output_dir(spark, job)}/{table}", split_col)

@@ -29,6 +29,7 @@ from lanewatch.plans.common import persist_table
 from lanewatch.plans.drift_jobs import q_values_by_episode_job
 from lanewatch.plans.window_jobs import ORDER_COLS, model_rows
 from lanewatch.session import output_dir, path_exists
+from lanewatch.sources.versions import POINTER, publish, read_current
 
 CFG = N.Config()
 EPOCHS = 10
@@ -97,14 +98,14 @@ def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_weights(spark: SparkSession, data_dir: str) -> dict[str, np.ndarray]:
     """The stored model for ``data_dir``, training (and storing) it on first use."""
     where = _weights_dir(spark, data_dir)
-    if not path_exists(spark, f"{where}/loss_stats/_SUCCESS"):
+    if not path_exists(spark, f"{where}/loss_stats/{POINTER}"):
         train_reconstruction_model_job(spark, data_dir)
-    return MO.params_from_frame(spark.read.parquet(f"{where}/weights"))
+    return MO.params_from_frame(read_current(spark, f"{where}/weights"))
 
 
 def loss_reference(spark: SparkSession, data_dir: str) -> tuple[float, float]:
     """Mean and deviation of the stored model's epoch losses."""
-    return R.collect_stats(spark.read.parquet(f"{_weights_dir(spark, data_dir)}/loss_stats"))
+    return R.collect_stats(read_current(spark, f"{_weights_dir(spark, data_dir)}/loss_stats"))
 
 
 def train_reconstruction_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +113,9 @@ def train_reconstruction_model_job(spark: SparkSession, data_dir: str) -> DataFr
     statistics; return the batch loss log."""
     params, log = T.fit_model(training_windows(spark, data_dir), CFG, EPOCHS, seed=SEED)
     where = _weights_dir(spark, data_dir)
-    MO.weights_frame(spark, params).write.mode("overwrite").parquet(f"{where}/weights")
-    log.write.mode("overwrite").parquet(f"{where}/loss_log")
-    stored = spark.read.parquet(f"{where}/loss_log")
-    R.loss_statistics(R.epoch_losses(stored)).write.mode("overwrite").parquet(f"{where}/loss_stats")
+    publish(MO.weights_frame(spark, params), f"{where}/weights")
+    stored = publish(log, f"{where}/loss_log")
+    publish(R.loss_statistics(R.epoch_losses(stored)), f"{where}/loss_stats")
     return stored
 
 

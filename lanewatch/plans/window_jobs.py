@@ -130,7 +130,7 @@ def multi_resolution_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     views = win.withColumn("resolution", F.explode(F.array(*[F.lit(r) for r in W.RESOLUTIONS])))
     return views.select(
         "link_id", "lane", "ts", "resolution",
-        F.filter("x", lambda _v, i: i % F.col("resolution") == 0).alias("x_r"),
+        W.subsample(F.col("x"), F.col("resolution")).alias("x_r"),
     )
 
 
