@@ -122,7 +122,8 @@ class GlobalOrder:
         return w.partitionBy(*self.keys) if self.keys else w
 
     def _attach(self, df: DataFrame, summary: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(summary), [*self.keys, BUCKET], "left")
+        # One row per bucket, MAX_BUCKETS at most; with keys there is no such bound.
+        return df.join(summary if self.keys else F.broadcast(summary), [*self.keys, BUCKET], "left")
 
     # -- operations --------------------------------------------------------------
     def inner_window(self) -> Window:

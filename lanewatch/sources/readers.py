@@ -6,10 +6,12 @@ files, and column pruning / predicate pushdown reach the parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lanewatch.sources.quoted_csv import read_records
+
 LANE_FEED_SCHEMA = T.StructType([
     T.StructField("rec_id", T.LongType()),
     T.StructField("source_file", T.StringType()),
@@ -151,6 +153,7 @@ RAW_CSV_SCHEMA = T.StructType([
     T.StructField("AVG_SPD", T.DoubleType()),
     T.StructField("OCPN_RATE", T.DoubleType()),
 ])
+RAW_CSV_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_CSV_SCHEMA)
 
 
 def read_raw_csv(spark: SparkSession, path: str, encoding: str = "cp949", multi_line: bool = False) -> DataFrame:
@@ -159,17 +162,24 @@ def read_raw_csv(spark: SparkSession, path: str, encoding: str = "cp949", multi_
     ``pos`` is a long that sorts like (file, byte offset of the split, row within split):
     the file rank in the high bits and ``monotonically_increasing_id`` (partition index and
     row) in the low bits. Splits of one file are ordered by their start offset because file
-    splits are planned in offset order. ``multi_line`` allows line breaks inside quoted text;
-    each file is then read by one task.
+    splits are planned in offset order. ``multi_line`` allows line breaks inside quoted text; large
+    files are still split among tasks (see ``quoted_csv``).
     """
     charset = JAVA_CHARSETS.get(encoding.lower(), encoding)
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    if multi_line:
+        text = F.decode("record", charset)
+        parsed = F.from_csv(text, RAW_CSV_DDL, {"escape": '"'})
+        rows = read_records(spark, path).where("not (block = 0 and row = 0)")
+        df = rows.select(
+            parsed.alias("parsed"), F.col("file").alias("_file"), F.col("block").alias("_block"), F.col("row").alias("_row")
+        )
+        return rename_columns(_file_order_position(df.select("parsed.*", "_file", "_block", "_row")), RAW_FEED_NAMES)
     df = (
         spark.read.schema(RAW_CSV_SCHEMA)
         .option("header", True)
         .option("encoding", charset)
         .option("escape", '"')
-        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .csv(path)
         .withColumn("_file", F.col("_metadata.file_path"))
@@ -184,18 +194,16 @@ def _file_order_position(df: DataFrame) -> DataFrame:
 
     Row ids are contiguous within one file split, so a split's rows are numbered by
     ``_row - first _row``. A small table with one row per split (file, block start) gives
-    each split the number of rows before it in (file name, offset) order; it is broadcast
-    back, so no task ever holds more than its own split.
+    each split the number of rows before it in (file name, offset) order and is joined back, so
+    no task ever holds more than its own split.
     """
-    from pyspark.sql import Window
-
     splits = df.groupBy("_file", "_block").agg(
         F.min("_row").alias("_row0"), F.count(F.lit(1)).alias("_n")
     )
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return (
-        df.join(F.broadcast(splits.drop("_n")), ["_file", "_block"])
+        df.join(splits.drop("_n"), ["_file", "_block"])
         .withColumn("pos", F.col("_offset") + F.col("_row") - F.col("_row0"))
         .drop("_file", "_block", "_row", "_row0", "_offset")
     )

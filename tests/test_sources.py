@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lanewatch.operators import prepare as P
@@ -48,6 +49,29 @@ def test_raw_csv_keeps_file_order(spark):
     assert parsed == 600
 
 
+@pytest.mark.parametrize("block", [64, 333, 1 << 20])
+def test_quoted_line_breaks_survive_file_splits(spark, block):
+    """One file is read in blocks of any size, and some of them begin inside quoted text."""
+    folder = tempfile.mkdtemp(prefix="lanewatch-quoted-")
+    # made-up times: some span several lines, hold quotes and commas, or are longer than a block
+    times = ["오전 1:00:00", "a\nb", 'say ""hi""\n\n, 똠', "x\n" * 60 + "y", "", "\n", "plain"]
+    rows = [(times[i * i % 7], i) for i in range(300)]
+    for name in ("b.csv", "a.csv"):
+        with open(os.path.join(folder, name), "w", encoding="cp949") as out:
+            out.write(HEADER + "\n" + "".join(f'"{t}",{i},5,1,,2.5,bad\n' + "\n" * (i % 3 == 0) for t, i in rows))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+    try:
+        df = read_raw_csv(spark, folder, multi_line=True)
+        found = df.orderBy("pos").collect()
+        blocks = spark.read.text(folder).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.pos for r in found] == list(range(600)) and (blocks > 50 or block > 64)
+    assert [(r.time_text or "", r.node_id) for r in found] == [(t.replace('""', '"'), i) for t, i in rows] * 2
+    assert {(r.link_id, r.lane, r.volume, r.speed, r.occupancy) for r in found} == {(5, 1, None, 2.5, None)}
+
+
 def test_delivered_files_become_splits(spark):
     folder = tempfile.mkdtemp(prefix="lanewatch-delivered-")
     _write_feed(folder)
