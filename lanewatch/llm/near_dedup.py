@@ -3,14 +3,15 @@
 ProbMinHash: each shingle sends arrivals of a Poisson process whose rate is its number of
 occurrences to random registers; a register keeps its earliest arrival, and a shingle stops once
 it can no longer be earliest anywhere. Two texts agree in a register with the probability Jaccard
-similarity of their shingles. Registers are banded into buckets, each bucket is
-connected by its most similar pairs, and those are verified exactly on the texts. Members of a bucket
-that are still apart are then compared with ever more others, until no similar pair is untested.
+similarity of their shingles. Registers are banded into buckets, and every text is verified exactly against
+the first member of one of its buckets, which connects most groups. In buckets that still hold several
+classes, all pairs of two classes that look similar are then verified block by block, and a block
+gives out only links that join classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,8 @@ BANDS, BAND_ROWS = 24, 5
 REGISTERS = BANDS * BAND_ROWS
 #: Four standard errors of the similarity estimated from all registers, at 0.8.
 SLACK = 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
-#: Members that a newcomer is paired with while a bucket is connected; each later pass over those
-#: still apart allows ``MORE_PARTNERS`` times as many.
-PARTNERS, MORE_PARTNERS = 5, 4
-#: Larger buckets are first compared in shares of about this many members, dealt twice, so that the
-#: members of one group soon share a class.
-BUCKET_SHARE = 2048
+#: Members, and words of members, on each side of a block of comparisons.
+BLOCK_MEMBERS, BLOCK_WORDS = 1024, 1 << 21
 #: Texts compared with one copy of their common partner.
 HUB_SHARE = 512
 ROWS = 500
@@ -96,7 +93,7 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, copy, bands, registers) of each row: a digest of its words and its signature."""
+    """(doc, copy, words, bands, registers) of each row: a digest of its words and its signature."""
     multiplier = _mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS):
@@ -117,109 +114,96 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     part.column(0),
                     pa.array(digests, pa.binary()),
+                    pa.array([len(w) for w in words], pa.int64()),
                     pa.array(bands, pa.list_(pa.int64())),
                     pa.array(registers, pa.binary()),
                 ],
-                names=["doc", "copy", "bands", "registers"],
+                names=["doc", "copy", "words", "bands", "registers"],
             )
 
 
-def _compare(ids: np.ndarray, registers: np.ndarray) -> tuple[list[tuple[int, int]], bool]:
-    """Candidate pairs that connect one bucket, and whether similar pairs were left out.
-
-    A spanning tree grows by the member that looks most similar to any inside (Prim's method), so
-    whatever similar pairs connect, the tree connects too. Each member is paired with its
-    ``PARTNERS`` most similar members inside, in case the estimate misjudges some of them.
-    """
-    pairs, more = [], False
-    best = np.full(len(ids), -1.0)
-    inside, outside = np.empty(0, np.int64), np.arange(len(ids))
-    while len(outside):
-        pick = best[outside].argmax()
-        new, outside = outside[pick], np.delete(outside, pick)
-        if best[new] >= SIMILARITY - SLACK:
-            near = (registers[inside] == registers[new]).mean(axis=1)
-            chosen = np.argsort(-near, kind="stable")[:PARTNERS]
-            pairs += [(ids[new], ids[inside[i]]) for i in chosen if near[i] >= SIMILARITY - SLACK]
-            more = more or np.count_nonzero(near >= SIMILARITY - SLACK) > PARTNERS
-        near = (registers[outside] == registers[new]).mean(axis=1)
-        best[outside] = np.maximum(best[outside], near)
-        inside = np.append(inside, new)
-    return pairs, more
-
-
-def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare sorted (bucket, part, doc, registers) rows bucket by bucket.
-
-    Gives (bucket, doc, other) for pairs, and (bucket, null, null) if similar pairs were left out, as
-    they are between the parts of a bucket.
-    """
-    held: list[tuple] = []
-
-    def done() -> Iterator[pa.RecordBatch]:
-        ids = np.array([r[2] for r in held])
-        marks = np.frombuffer(b"".join(r[3] for r in held), np.uint8).reshape(len(held), -1)
-        pairs, more = _compare(ids, marks)
-        rows = [(int(a), int(b)) for a, b in pairs]
-        if more or held[0][1] >= 0:
-            rows.append((None, None))
-        if rows:
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([held[0][0]] * len(rows), pa.int64()),
-                    pa.array([r[0] for r in rows], pa.int64()),
-                    pa.array([r[1] for r in rows], pa.int64()),
-                ],
-                names=["bucket", "doc", "other"],
-            )
-
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows as one table per block; the first three columns name the block."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if held and held[0][:2] != row[:2]:
-                yield from done()
+        names = np.stack([c.to_numpy() for c in batch.columns[:3]], axis=1)
+        edges = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(edges, edges[1:]):
+            part = batch.slice(start, end - start)
+            if held and part.num_rows and [c[0] for c in part.columns[:3]] != [c[0] for c in held[0].columns[:3]]:
+                yield pa.Table.from_batches(held)
                 held = []
-            held.append(row)
+            if part.num_rows:
+                held.append(part)
     if held:
-        yield from done()
+        yield pa.Table.from_batches(held)
 
 
-def _block_pairs(partners: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pair loose members with the most similar ones of other classes, block by block.
+def _likely(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of loose members with the rows of others that look similar and belong to other classes.
 
-    Takes sorted (bucket, loose_share, share, loose, doc, class, registers) rows. Gives (a, b) with
-    a < b, at most ``partners`` for each loose member of a block, and (null, null) if that left any out.
+    A pair that shares several buckets is left to the one of the earliest band.
     """
-
-    def done(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        loose = np.array([r[3] for r in held])
-        ids, classes = np.array([r[4] for r in held]), np.array([r[5] for r in held])
-        marks = np.frombuffer(b"".join(r[6] for r in held), np.uint8).reshape(len(held), -1)
-        others, other_classes, other_marks = ids[~loose], classes[~loose], marks[~loose]
-        a, b, more = [], [], False
-        for i in np.flatnonzero(loose):
-            near = (other_marks == marks[i]).mean(axis=1)
-            fit = np.flatnonzero((near >= SIMILARITY - SLACK) & (other_classes != classes[i]))
-            chosen = others[fit[np.argsort(-near[fit], kind="stable")[:partners]]]
-            more = more or len(fit) > partners
-            a += np.minimum(chosen, ids[i]).tolist()
-            b += np.maximum(chosen, ids[i]).tolist()
-        if more:
-            a.append(None)
-            b.append(None)
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if held and held[0][:3] != row[:3]:
-                    yield from done(held)
-                    held = []
-                held.append(row)
-        if held:
-            yield from done(held)
-
-    return compare
+    loose, classes = block.column("loose").to_numpy(), block.column("class").to_numpy()
+    marks = np.frombuffer(b"".join(block.column("registers").to_pylist()), np.uint8).reshape(len(loose), -1)
+    band, others = block.column("band")[0].as_py(), np.flatnonzero(~loose)
+    for i in np.flatnonzero(loose):
+        same = marks[others] == marks[i]
+        fit = (same.mean(axis=1) >= SIMILARITY - SLACK) & (classes[others] != classes[i])
+        earlier = same[:, : band * BAND_ROWS].reshape(len(others), band, BAND_ROWS).all(axis=2).any(axis=1)
+        found = others[fit & ~earlier]
+        if len(found):
+            yield i, found[np.argsort(-same[fit & ~earlier].mean(axis=1), kind="stable")]
+
+
+def _keep_likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block that have a pair to verify."""
+    for block in _blocks(batches):
+        wanted = np.zeros(len(block), bool)
+        for i, others in _likely(block):
+            wanted[i] = wanted[others] = True
+        yield from block.filter(pa.array(wanted)).to_batches()
+
+
+def _most_similar(one: tuple[np.ndarray, np.ndarray], others: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Upper bounds of the probability Jaccard similarity of ``one`` with each of ``others``.
+
+    They are exact where no shingle repeats.
+    """
+    keys, weights = np.concatenate([k for k, _ in others]), np.concatenate([w for _, w in others])
+    owner = np.repeat(np.arange(len(others)), [len(k) for k, _ in others])
+    at = np.minimum(np.searchsorted(one[0], keys), len(one[0]) - 1)
+    both = one[0][at] == keys
+    rest = np.bincount(owner[~both], weights[~both], len(others))
+    shares = 1 / (one[1].sum() / one[1][at[both]] + rest[owner[both]] / weights[both])
+    return np.bincount(owner[both], shares, len(others))
+
+
+def _join_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(a, b): verified links of each block that join two classes, fewer than the block has members."""
+    for block in _blocks(batches):
+        docs, classes = block.column("doc").to_numpy(), block.column("class").to_pylist()
+        sets = [shingles(split_words(t)) for t in block.column("text").to_pylist()]
+        heads = {c: c for c in classes}
+
+        def head(c: int) -> int:
+            while heads[c] != c:
+                heads[c] = c = heads[heads[c]]
+            return c
+
+        links = []
+        for i, others in _likely(block):
+            apart = [j for j in others.tolist() if head(classes[j]) != head(classes[i])]
+            if not apart:
+                continue
+            for j, most in zip(apart, _most_similar(sets[i], [sets[j] for j in apart])):
+                one, two = head(classes[i]), head(classes[j])
+                if one != two and most >= SIMILARITY - 1e-9 and probability_jaccard(sets[i], sets[j]) >= SIMILARITY:
+                    heads[one] = two
+                    links.append((docs[i], docs[j]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([int(p[k]) for p in links], pa.int64()) for k in (0, 1)], names=["a", "b"]
+        )
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,95 +262,52 @@ def _links(scratch: Scratch, pairs: DataFrame, texts: DataFrame, similarity: flo
     )
 
 
-def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs (a, b) that ``classes`` (node, component) do not connect yet."""
-    for end in ("a", "b"):
-        label = classes.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}"))
-        pairs = pairs.join(label, end, "left")
-    return pairs.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
+def _remaining_links(scratch: Scratch, members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between the classes that share a bucket of ``members`` (bucket, band, doc, words, registers).
 
-
-def _across(scratch: Scratch, members: DataFrame, classes: DataFrame, partners: int) -> DataFrame:
-    """Distinct similar-looking pairs (a, b) of ``members`` (bucket, doc, registers) in two classes.
-
-    In each bucket all members outside its largest class are loose, and every such pair has a loose
-    member. They meet the whole bucket in blocks of ``BUCKET_SHARE`` by ``BUCKET_SHARE`` members, so a
-    large bucket is spread over many tasks. A row (null, null) tells that more than ``partners`` fit.
+    In each bucket all members outside its largest class are loose, and every pair of two classes has a
+    loose member. They meet the whole bucket in blocks of bounded size, so a large bucket is spread over
+    many tasks. Only members that look similar to one of another class are sent with their texts.
     """
     label = classes.select(F.col("node").alias("doc"), "component")
-    named = scratch.write(
-        members.join(label, "doc", "left").select(
-            "bucket", "doc", F.coalesce("component", "doc").alias("class"), "registers"
-        )
-    )
+    named = scratch.write(members.join(label, "doc", "left").select("*", F.coalesce("component", "doc").alias("class")))
+    parts = lambda n, words: F.ceil(F.greatest(n / BLOCK_MEMBERS, words / BLOCK_WORDS))
     sizes = (
         named.groupBy("bucket", "class")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.sum("words").alias("words"))
         .groupBy("bucket")
         .agg(
-            F.max_by("class", F.struct("n", "class")).alias("largest"),
-            F.ceil(F.sum("n") / BUCKET_SHARE).alias("shares"),
-            F.ceil((F.sum("n") - F.max("n")) / BUCKET_SHARE).alias("loose_shares"),
+            F.max_by(F.struct("class", "n", "words"), F.struct("n", "class")).alias("largest"),
+            F.sum("n").alias("n"),
+            F.sum("words").alias("words"),
+        )
+        .where("n > largest.n")
+        .select(
+            "bucket",
+            F.col("largest.class").alias("largest"),
+            parts(F.col("n"), F.col("words")).alias("shares"),
+            parts(F.col("n") - F.col("largest.n"), F.col("words") - F.col("largest.words")).alias("loose_shares"),
         )
-        .where("loose_shares > 0")
     )
     placed = named.join(sizes, "bucket")
     every = lambda shares: F.explode(F.sequence(F.lit(0).cast("long"), F.col(shares) - 1))
     own = lambda shares: F.pmod(F.xxhash64("doc", "bucket"), F.col(shares))
-    columns = ["bucket", "loose_share", "share", "loose", "doc", "class", "registers"]
+    block = ["bucket", "loose_share", "share"]
+    columns = [*block, "loose", "band", "doc", "class", "registers"]
     whole = placed.withColumns({"loose": F.lit(False), "share": own("shares"), "loose_share": every("loose_shares")})
     loose = placed.where(F.col("class") != F.col("largest")).withColumns(
         {"loose": F.lit(True), "loose_share": own("loose_shares"), "share": every("shares")}
     )
+    met = whole.select(columns).unionByName(loose.select(columns))
+    likely = met.repartition(*block).sortWithinPartitions(*block, "doc").mapInArrow(_keep_likely, met.schema)
+    # Written first, so that its size is known: the texts stay in place if few are wanted.
     return (
-        whole.select(columns)
-        .unionByName(loose.select(columns))
-        .repartition("bucket", "loose_share", "share")
-        .sortWithinPartitions("bucket", "loose_share", "share", "doc")
-        .mapInArrow(_block_pairs(partners), "a long, b long")
-        .distinct()
-    )
-
-
-def _candidates(scratch: Scratch, unique: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct pairs (a, b), a < b, of documents that share a bucket and look similar.
-
-    Also gives the members (bucket, doc, registers) of buckets where such pairs were left out.
-    """
-    rows = scratch.write(unique.select("doc", F.explode("bands").alias("bucket")))
-    # Near-copies often share several buckets; of those with the same members one is enough.
-    sets = rows.groupBy("bucket").agg(
-        F.count("*").alias("members"),
-        F.min("doc").alias("least"),
-        F.max("doc").alias("most"),
-        F.bit_xor(F.xxhash64("doc")).alias("mark"),
-    )
-    sizes = (
-        sets.where("members > 1")
-        .groupBy("members", "least", "most", "mark")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", "members")
-    )
-    shares = F.ceil(F.col("members") / BUCKET_SHARE)
-    dealt = lambda deal: F.pmod(F.xxhash64("doc", "bucket", F.lit(deal)), shares) * 2 + deal
-    parts = F.when(shares > 1, F.array(dealt(0), dealt(1))).otherwise(F.array(F.lit(-1).cast("long")))
-    members = (
-        rows.join(sizes, "bucket")
-        .withColumn("part", F.explode(parts))
-        .join(unique.select("doc", "registers"), "doc")
-        .select("bucket", "part", "doc", "registers")
-    )
-    found = scratch.write(
-        members.repartition("bucket", "part")
-        .sortWithinPartitions("bucket", "part", "doc")
-        .mapInArrow(_bucket_pairs, "bucket long, doc long, other long")
-    )
-    pairs = found.where("other is not null").select(
-        F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")
+        texts.groupBy("doc").agg(F.max("text").alias("text")).join(scratch.write(likely), "doc")
+        .select(*columns, "text")
+        .repartition(*block)
+        .sortWithinPartitions(*block, "doc")
+        .mapInArrow(_join_classes, "a long, b long")
     )
-    unfinished = found.where("doc is null").select("bucket").distinct()
-    left = rows.join(unfinished, "bucket").join(unique.select("doc", "registers"), "doc")
-    return pairs.distinct(), left.select("bucket", "doc", "registers")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -381,35 +322,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     scratch = Scratch(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc is not null")
     sketches = scratch.write(
-        texts.mapInArrow(_sketch, "doc long, copy binary, bands array<long>, registers binary")
+        texts.mapInArrow(_sketch, "doc long, copy binary, words long, bands array<long>, registers binary")
     )
     first = sketches.groupBy("copy").agg(F.min("doc").alias("first"))
-    unique = scratch.write(
+    members = scratch.write(
         sketches.join(first.select(F.col("first").alias("doc"), F.col("copy")), ["doc", "copy"])
         .where("bands is not null")
         .dropDuplicates(["doc"])
-        .select("doc", "bands", "registers")
+        .select("doc", "words", "registers", F.posexplode("bands").alias("band", "bucket"))
     )
-    candidates, unfinished = _candidates(scratch, unique)
-    pairs, unfinished = scratch.write(candidates), scratch.write(unfinished)
-    # One pair per document connects most groups; only pairs that would join two classes remain.
-    tree = scratch.write(pairs.groupBy("b").agg(F.min("a").alias("a")))
-    links = scratch.write(_links(scratch, tree, texts, similarity))
-    untried = pairs.join(tree, ["a", "b"], "left_anti")
-    apart = scratch.write(_apart(untried, connected_components(scratch, links)))
-    links = scratch.write(links.unionByName(_links(scratch, apart, texts, similarity)))
+    hubs = members.groupBy("bucket").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    shared = members.join(hubs.select("bucket", "hub"), "bucket")
+    tree = shared.where("doc > hub").groupBy(F.col("doc").alias("b")).agg(F.min("hub").alias("a"))
+    links = scratch.write(_links(scratch, scratch.write(tree), texts, similarity))
     classes = connected_components(scratch, links)
-    tested, partners, more = tree.select("a", "b").unionByName(apart), PARTNERS, not unfinished.isEmpty()
-    while more:
-        partners *= MORE_PARTNERS
-        found = scratch.write(_across(scratch, unfinished, classes, partners))
-        more = not found.where("a is null").isEmpty()
-        untried = scratch.write(found.where("a is not null").join(tested, ["a", "b"], "left_anti"))
-        tested = tested.unionByName(untried)
-        new = scratch.write(_links(scratch, untried, texts, similarity))
-        if not new.isEmpty():
-            links = links.unionByName(new)
-            classes = connected_components(scratch, links)
+    rest = scratch.write(_remaining_links(scratch, shared.drop("hub"), classes, texts))
+    if not rest.isEmpty():
+        classes = connected_components(scratch, links.unionByName(rest))
     named = first.join(classes.withColumnRenamed("node", "first"), "first", "left").select(
         "copy", F.coalesce("component", "first").alias("class_id")
     )

@@ -35,14 +35,16 @@ ENTROPY_CLASSES = {
     "base64": (r"^.*$", 3.7),
 }
 #: A word in lower, upper, capitalised or camel case. Two-letter humps stand only beside longer ones:
-#: letters in random case would often pass otherwise.
-_HUMP = r"[A-Z][a-z]{2,}(?:[A-Z][a-z])?"
-WORD = rf"(?:[A-Z]+|[a-z]+(?:{_HUMP})*|(?:[A-Z][a-z])?(?:{_HUMP})+|[A-Z][a-z])"
+#: letters in random case would often pass otherwise. Repeated groups never give anything back (the
+#: added plus), since Java would otherwise recurse once per word of a long candidate.
+_SHORT = r"[A-Z][a-z](?![a-z])"
+_HUMP = rf"[A-Z][a-z]{{2,}}+(?:{_SHORT})?"
+WORD = rf"(?:[A-Z]++|[a-z]++(?:{_HUMP})*+|(?:{_SHORT})?(?:{_HUMP})++|{_SHORT})(?![A-Za-z0-9])"
 #: Harmless strings that look random: numbers, UUIDs, and words joined by punctuation.
 ALLOWED = (
     r"^[0-9_=/+-]+$",
     r"^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    rf"^[+/_=-]*{WORD}(?:[+/_=-]+{WORD})*[+/_=-]*$",
+    rf"^[+/_=-]*+{WORD}(?:[+/_=-]++{WORD})*+[+/_=-]*+$",
 )
 
 
