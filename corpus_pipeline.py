@@ -14,34 +14,49 @@ from lanewatch.llm.scratch import Scratch
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``rejected``."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose ``doc_id`` is in ``rejected``; rows without an id stay.
+
+    The ids are written first. Where they are few, Spark sees that and leaves the texts in place.
+    """
+    ids = Scratch(docs.sparkSession, "rejected").write(rejected.select(F.col("doc_id").alias("rejected_id")).distinct())
+    return docs.join(ids, F.col("doc_id") == F.col("rejected_id"), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any text in a language; all that hold a letter stay."""
-    found = language_id.predict(docs, language_id.train(docs))
-    return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
+    """Drop texts without a letter, null ones included, and those that fit no learned language.
+
+    Short texts with a letter stay. An empty table stays empty, and repeated rows share their fate.
+    """
+    return language_id.keep_known_languages(docs, language_id.train(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that a document with a larger id repeats."""
+    """Drop lines that a document with a larger id repeats.
+
+    Every row stays, even if nothing is left of its text; a null text becomes empty.
+    """
     return line_dedup.drop_repeated_lines(spark, docs).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Texts without words form one group. Repeated rows of the kept document stay, as do rows without an id.
+    """
     groups = near_dedup.near_duplicates(spark, docs)
     return _without(docs, groups.where(F.col("doc_id") != F.col("class_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain passages of benchmark items."""
+    """Drop documents that contain passages of benchmark items; null and short texts contain none."""
     return _without(docs, decontaminate.find_leaks(docs, jobs.read_table(spark, data_dir, "benchmark")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """(doc_id, n_tokens, tokens, decoded_sha256): packed token ids and a digest of their text."""
+    """(doc_id, n_tokens, tokens, decoded_sha256): packed token ids and a digest of their text.
+
+    A null or empty text has no tokens.
+    """
     vocabulary = jobs.read_vocabulary()
     encoded = bpe.encode_texts(docs, vocabulary).withColumn("decoded", F.col("tokens"))
     return bpe.decode_tokens(encoded, vocabulary, "decoded").select(

@@ -23,6 +23,9 @@ FILTERS = 16
 #: may have ``LEAST_SAMPLE``, so that none is left out.
 SAMPLE_PER_LANGUAGE, SAMPLE_TOTAL, LEAST_SAMPLE = 1500, 96_000, 50
 UNDETERMINED = "und"
+#: Of 10,000 labelled documents two of this length score less, and both are noise. Random letters, hexadecimal
+#: dumps and languages that were not learned mostly do.
+LEAST_SCORE, JUDGED_BYTES = 0.55, 100
 ROWS = 200
 
 
@@ -155,7 +158,7 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNet |
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     rows = (
         usable.join(shares, "lang")
-        .where(F.pmod(draw, F.lit(1_000_000)) < F.col("share") * 1_000_000)
+        .where((draw / F.lit(2.0**64)) + 0.5 <= F.col("share"))
         .select("doc_id", "lang", F.col("text").substr(place, F.lit(WINDOW)).alias("passage"))
         .limit(2 * per_language * len(counts))
         .collect()
@@ -169,6 +172,22 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNet |
     return fit(windows, labels, languages)
 
 
+def _classify(model: ByteNet | None, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    """The likeliest language of each whole text, and its score."""
+    languages, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
+    known = [i for i, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
+    if known:
+        windows = [cut(texts[i]) for i in known]
+        logs = model.log_probabilities(np.concatenate(windows))
+        starts = np.cumsum([0, *(len(w) for w in windows[:-1])])
+        sizes = np.array([len(w) for w in windows])
+        means = np.add.reduceat(logs, starts, axis=0) / sizes[:, None]
+        chances = np.exp(_log_softmax(means))
+        for i, best, chance in zip(known, chances.argmax(axis=1), chances.max(axis=1)):
+            languages[i], scores[i] = model.languages[best], min(1.0, float(chance))
+    return languages, scores
+
+
 def predict(docs: DataFrame, net: ByteNet | None) -> DataFrame:
     """(doc_id, lang_pred, score): the likeliest language of each whole text.
 
@@ -180,22 +199,10 @@ def predict(docs: DataFrame, net: ByteNet | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
-                rows = part.column(1).to_pylist()
-                languages, scores = [UNDETERMINED] * len(rows), [0.0] * len(rows)
-                known = [i for i, t in enumerate(rows) if model and t and any(map(str.isalpha, t))]
-                if known:
-                    windows = [cut(rows[i]) for i in known]
-                    logs = model.log_probabilities(np.concatenate(windows))
-                    starts = np.cumsum([0, *(len(w) for w in windows[:-1])])
-                    sizes = np.array([len(w) for w in windows])
-                    means = np.add.reduceat(logs, starts, axis=0) / sizes[:, None]
-                    chances = np.exp(_log_softmax(means))
-                    for i, best, chance in zip(known, chances.argmax(axis=1), chances.max(axis=1)):
-                        languages[i], scores[i] = model.languages[best], min(1.0, float(chance))
+                languages, scores = _classify(shared.value, part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                     names=["doc_id", "lang_pred", "score"],
@@ -204,6 +211,31 @@ def predict(docs: DataFrame, net: ByteNet | None) -> DataFrame:
     return texts.mapInArrow(classify, "doc_id long, lang_pred string, score double")
 
 
+def keep_known_languages(docs: DataFrame, net: ByteNet | None) -> DataFrame:
+    """``docs`` without texts that fit no learned language, filtered as they are scored.
+
+    Dropped are null texts, texts without a letter, and texts of at least ``JUDGED_BYTES`` bytes whose score
+    is below ``LEAST_SCORE``. Shorter ones say too little and stay. Without a network only the first two
+    kinds go. All columns and repeated rows are kept.
+    """
+    shared, place = docs.sparkSession.sparkContext.broadcast(net), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                texts = part.column(place).to_pylist()
+                _, scores = _classify(shared.value, texts)
+                wanted = [
+                    bool(t) and any(map(str.isalpha, t))
+                    and (shared.value is None or score >= LEAST_SCORE or len(t.encode("utf-8", "replace")) < JUDGED_BYTES)
+                    for t, score in zip(texts, scores)
+                ]
+                yield part.filter(pa.array(wanted, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def language_report(docs: DataFrame) -> DataFrame:
     """Train on labelled documents and predict every document's language."""
     return predict(docs, train(docs)).select(
