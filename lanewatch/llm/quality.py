@@ -102,7 +102,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
         F.max(F.col("quality").cast("int")).alias("label")
     )
     share = min(1.0, sample / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * sample)
+    chosen = known.where(F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 <= share).limit(2 * sample)
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(
         F.broadcast(chosen), F.col("id") == F.col("doc_id")
     )
