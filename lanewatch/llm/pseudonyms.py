@@ -2,8 +2,9 @@
 
 Each value that passes its check (Luhn digit, octet range, calendar date, ...) is read as an
 integer and permuted inside its own domain by a keyed Feistel network. The result has the
-same length, separators and validity as the original. A permutation never merges two values,
-and equal values get equal pseudonyms in every document, so records stay linkable.
+same length, separators and validity as the original, and a card number keeps its first digit. A
+permutation never merges two values of one format, and equal values get equal pseudonyms in every
+document, so records stay linkable. Only dates with the month first may meet one with the day first.
 
 All work is done by column expressions, document by document; nothing is shuffled.
 """
@@ -129,25 +130,42 @@ def luhn_sum(digits: Column) -> Column:
     )
 
 
+def _is_card(digits: Column) -> Column:
+    """Whether a digit string has a valid check digit; 13 digits must also begin as cards of that length do."""
+    return (luhn_sum(digits) % 10 == 0) & ((F.length(digits) > 13) | digits.rlike("^[456]"))
+
+
 def _valid_cards(text: Column) -> Column:
-    """Card numbers with a valid check digit, longest first, also those among other numbers.
+    """Patterns of the valid card numbers in ``text``, longest first, also those among other numbers.
 
-    A number that runs into a longer one after it is left out, since it would hide that one.
+    Where a number runs into a longer one that starts inside it, the longer one is matched instead. The
+    shorter one still counts wherever else it stands, so each valid number is replaced at least in part.
     """
     runs = [
         F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=([0-9](?:[ -]?[0-9]){{{n - 1}}}){CARD_END})"), F.lit(1))
         for n in CARD_SIZES
     ]
-    valid = F.filter(F.array_distinct(F.concat(*runs)), lambda c: luhn_sum(_only_digits(c)) % 10 == 0)
+    valid = F.filter(F.array_distinct(F.concat(*runs)), lambda c: _is_card(_only_digits(c)))
     placed = F.transform(
         valid, lambda c: F.struct(c.alias("card"), F.instr(text, c).alias("at"), F.length(_only_digits(c)).alias("n"))
     )
 
-    def hidden(c: Column, cards: Column) -> Column:
-        end = c["at"] + F.length(c["card"])
-        return F.exists(cards, lambda d: (d["n"] > c["n"]) & (d["at"] > c["at"]) & (d["at"] < end))
+    def runs_into(c: Column, d: Column) -> Column:
+        inside = (d["at"] > c["at"]) & (d["at"] < c["at"] + F.length(c["card"]))
+        return (d["n"] > c["n"]) & inside & c["card"].substr(d["at"] - c["at"], F.lit(1)).isin(" ", "-")
+
+    def unless_longer(c: Column, longest: Column) -> Column:
+        rest = lambda d: d["card"].substr(c["at"] + F.length(c["card"]) - d["at"] + 1, F.length(d["card"]))
+        others = F.transform(
+            F.filter(longest, lambda d: runs_into(c, d)), lambda d: F.concat(F.lit("(?!"), rest(d), F.lit(f"{CARD_END})"))
+        )
+        return F.concat(c["card"], F.array_join(others, ""))
+
+    def patterns(cards: Column) -> Column:
+        longest = F.filter(cards, lambda c: ~F.exists(cards, lambda d: runs_into(c, d)))
+        return bind(longest, lambda kept: F.transform(cards, lambda c: unless_longer(c, kept)))
 
-    return bind(placed, lambda cards: F.transform(F.filter(cards, lambda c: ~hidden(c, cards)), lambda c: c["card"]))
+    return bind(placed, patterns)
 
 
 def _pattern(text: Column) -> Column:
@@ -159,14 +177,14 @@ def _pattern(text: Column) -> Column:
 
 def _card(value: Column, key: str) -> Column:
     def renumber(digits: Column) -> Column:
-        payload = digits.substr(F.lit(1), F.length(digits) - 1)
+        first, payload = digits.substr(F.lit(1), F.lit(1)), digits.substr(F.lit(2), F.length(digits) - 2)
 
         def with_check(new: Column) -> Column:
             check = (10 - luhn_sum(F.concat(new, F.lit("0"))) % 10) % 10
             return _refill(value, F.concat(new, check.cast("string")), "0-9")
 
         return F.when(
-            luhn_sum(digits) % 10 == 0, bind(_permuted_digits(payload, "card", key), with_check)
+            _is_card(digits), bind(F.concat(first, _permuted_digits(payload, "card", key)), with_check)
         ).otherwise(value)
 
     return bind(_only_digits(value), renumber)
