@@ -61,9 +61,10 @@ def confirm_congestion(flagged: DataFrame) -> DataFrame:
     return flagged.withColumn("final_anomaly", final)
 
 
-def link_verdicts(df: DataFrame, col: str = "final_anomaly", link: str = "link_id", ts: str = "ts") -> DataFrame:
+def link_verdicts(df: DataFrame, col: str = "final_anomaly", link: str | Sequence[str] = "link_id",
+                  ts: str = "ts") -> DataFrame:
     """One verdict per (link, window end time): the largest lane flag, ``link_time_<col>``."""
-    return df.groupBy(link, ts).agg(F.max(col).alias(f"link_time_{col}"))
+    return df.groupBy(*([link] if isinstance(link, str) else link), ts).agg(F.max(col).alias(f"link_time_{col}"))
 
 
 def with_link_verdict(df: DataFrame, col: str = "final_anomaly", name: str = "link_anomaly",

@@ -366,16 +366,23 @@ def label_readings_from_rules_job(spark: SparkSession, data_dir: str) -> DataFra
     return D.label_from_rules(readings, rules, START_DATE).select("first_rec_id", "ts", "rule_label")
 
 
+def labelled_slots(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every lane in every slot of the span, with time-band indicators and labels from incident rules.
+
+    ``readings`` are read several times, so they should be stored.
+    """
+    banded = P.fill_missing_slots(readings).withColumn("time", F.date_format("ts", "HH:mm:ss"))
+    banded = P.with_time_bands(banded, dtype="float").drop("band", "time")
+    return D.label_from_rules(banded, rules, START_DATE).select(
+        "node_id", "link_id", "lane", "ts", *P.MEASURES, *P.BAND_COLS,
+        F.col("rule_label").alias("label"), "filled",
+    )
+
+
 def feed_model_input_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input built from the detector feed: clean readings on a full 5-minute grid per
     lane (gaps filled with zeros and marked), float time-band indicators from the slot time,
     and labels from the incident rules covering each slot."""
     checkpoint_dir(spark)
-    grid = P.fill_missing_slots(_model_input(spark, data_dir).checkpoint())
-    banded = grid.withColumn("time", F.date_format("ts", "HH:mm:ss"))
-    banded = P.with_time_bands(banded, dtype="float").drop("band", "time")
     rules = read_event_rules(spark, path(data_dir, "event_rules"))
-    return D.label_from_rules(banded, rules, START_DATE).select(
-        "node_id", "link_id", "lane", "ts", *P.MEASURES, *P.BAND_COLS,
-        F.col("rule_label").alias("label"), "filled",
-    )
+    return labelled_slots(_model_input(spark, data_dir).checkpoint(), rules)
