@@ -2,6 +2,7 @@
 
 import pytest
 
+from lanewatch.operators import dated, detect, prepare
 from lanewatch.plans import detect_jobs, evaluate_jobs, prepare_jobs, window_jobs
 from lanewatch.testing import compare
 from tests.conftest import data_dir
@@ -50,3 +51,19 @@ def test_results_do_not_depend_on_partition_count(spark):
         assert not compare(b, expected)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+READING = "first_rec_id long, node_id long, link_id long, lane int, ts timestamp_ntz, volume double, speed double, occupancy double"
+
+
+def _readings(spark):
+    rows = [(i, 1, 2, 3, f"2024-03-04 0{i}:00:00", 5.0, 50.0, 1.0) for i in range(3)]
+    text = spark.createDataFrame(rows, READING.replace("timestamp_ntz", "string"))
+    return text.withColumn("ts", text["ts"].cast("timestamp_ntz"))
+
+
+def test_filled_slots_are_not_shuffled(spark):
+    slots = prepare.fill_missing_slots(_readings(spark))
+    assert slots.count() == 25 and slots.where("filled = 0").count() == 3
+    steps = plan_of(slots)
+    assert "Join" not in steps and "Exchange" not in steps[: steps.index("Generate")]
