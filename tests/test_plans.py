@@ -67,3 +67,10 @@ def test_filled_slots_are_not_shuffled(spark):
     assert slots.count() == 25 and slots.where("filled = 0").count() == 3
     steps = plan_of(slots)
     assert "Join" not in steps and "Exchange" not in steps[: steps.index("Generate")]
+
+
+def test_small_rules_reach_the_readings(spark):
+    rules = spark.createDataFrame([(3000, 4000, 2, None, 1)], "start_sec long, end_sec long, link_id long, lanes array<int>, pred int")
+    labelled = detect.label_from_rules(_readings(spark), rules)
+    assert sorted(r["rule_label"] for r in labelled.collect()) == [0, 0, 1]
+    assert "SortMergeJoin" not in plan_of(detect.label_from_rules(_readings(spark), rules))
