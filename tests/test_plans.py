@@ -74,3 +74,17 @@ def test_small_rules_reach_the_readings(spark):
     labelled = detect.label_from_rules(_readings(spark), rules)
     assert sorted(r["rule_label"] for r in labelled.collect()) == [0, 0, 1]
     assert "SortMergeJoin" not in plan_of(detect.label_from_rules(_readings(spark), rules))
+
+
+@pytest.fixture()
+def timed(spark):
+    """Readings of one day under their true times."""
+    rows = [(i, "a/x_20240304.csv", f"오전 9:0{i}:00", 1, 2, 3, 5.0, 50.0, 1.0) for i in range(3)]
+    feed = spark.createDataFrame(rows, "rec_id long, source_file string, agg_time string, node_id long, link_id long, "
+                                       "lane int, volume double, speed double, occupancy double")
+    return dated.with_true_times(feed)
+
+
+def test_readings_of_a_date_do_not_meet_in_one_task(timed):
+    assert timed.where("ts is not null").count() == 3
+    assert "SortMergeJoin" not in plan_of(timed)
