@@ -2,8 +2,10 @@
 
 import pytest
 
+from lanewatch.functions.clock import normalize_clock
 from lanewatch.operators import dated, detect, prepare
 from lanewatch.plans import detect_jobs, evaluate_jobs, prepare_jobs, window_jobs
+from lanewatch.sources.readers import read_lane_feed
 from lanewatch.testing import compare
 from tests.conftest import data_dir
 
@@ -32,6 +34,14 @@ def test_clock_job_reads_two_columns(spark):
     assert "ReadSchema: struct<rec_id:bigint,agg_time:string>" in text
 
 
+def test_filter_on_clock_time_does_not_repeat_the_match(spark):
+    feed = read_lane_feed(spark, f"{data_dir('sf0.001')}/lane_feed.parquet")
+    timed = feed.withColumn("time", normalize_clock(feed["agg_time"]))
+    text = prepare.unparsed(timed).select("rec_id")._jdf.queryExecution().optimizedPlan().toString()
+    # Once to see whether there is a match and once to take it.
+    assert text.count("regexp_extract") == 2
+
+
 def test_file_order_window_is_bucketed(spark):
     df = prepare_jobs.number_days_job(spark, data_dir("sf0.001"))
     df.collect()
