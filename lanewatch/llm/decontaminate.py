@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.llm.expressions import bind
+from lanewatch.llm.scratch import Scratch
 
 #: Word positions that a seed looks at. Whichever two of ``PASSAGE`` words are replaced, a seed at one
 #: of the passage's words has all of its positions intact.
@@ -96,6 +97,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         )
         .distinct()
     )
+    # Written first, so that its size is known: the documents' words stay in place if few have a hit.
+    hits = Scratch(docs.sparkSession, "leak-hits").write(hits)
     words = docs.select("doc_id", word_hashes(F.col("text")).alias("doc_words"))
     return (
         words.join(hits, F.col("doc_id") == F.col("doc"))
