@@ -49,6 +49,14 @@ def test_outages_lie_between_good_slots(spark):
     assert DT.outages(spark.createDataFrame([], READINGS)).count() == 0
 
 
+def test_tasks_follow_the_number_of_readings(spark):
+    rows = [(i, 7, 1, i % 3, at(8, i % 60), 1.0, 2.0, 3.0) for i in range(200)]
+    readings = spark.createDataFrame(rows * 2, READINGS)
+    one, many = DT.collapse_repeats(readings), DT.collapse_repeats(readings, 50)
+    assert many.rdd.getNumPartitions() == 50 and sorted(many.collect()) == sorted(one.collect())
+    assert DT.outages(many, 50).rdd.getNumPartitions() == 50
+
+
 def test_alarms_are_found_missed_or_false(spark):
     windows = [(1, 1, at(10, 25), 1, 1), (1, 2, at(10, 55), 2, 1), (1, 1, at(20), 3, 0), (2, 1, at(10, 25), 4, 1)]
     hour = 3600
