@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.operators.dated import SENSOR_ERROR, measured
 from lanewatch.operators.detect import rule_buckets
+from lanewatch.operators.ordering import spread
 
 DAY_SECONDS = 86_400
 
@@ -150,12 +151,13 @@ def judge_alarms(windows: DataFrame, rules: DataFrame, start_date: str) -> DataF
     return judged.unionByName(false)
 
 
-def incident_impact(incidents: DataFrame, readings: DataFrame) -> DataFrame:
+def incident_impact(incidents: DataFrame, readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """Vehicles and speed that each incident cost against the usual traffic of its lanes.
 
     ``incidents`` don't overlap within a link. Readings look their incident up by link and day; then one
     aggregate per lane and time of day, which holds one reading a date, gives the usual level
-    and the readings to compare with it.
+    and the readings to compare with it. ``tasks`` should follow the number of readings; by default the
+    session's settings decide.
     """
     known = readings.where(
         F.col("lane").isNotNull() & measured("volume") & measured("speed") & (F.col("speed") != SENSOR_ERROR)
@@ -173,7 +175,8 @@ def incident_impact(incidents: DataFrame, readings: DataFrame) -> DataFrame:
     )
     usual = lambda c: F.avg(F.when(F.col("_in").isNull(), F.col(f"r.{c}"))).alias(f"usual_{c}")
     compared = (
-        placed.groupBy(*lane, F.date_format("ts", "HH:mm:ss").alias("_time"))
+        spread(placed.withColumn("_time", F.date_format("ts", "HH:mm:ss")), tasks, *lane, "_time")
+        .groupBy(*lane, "_time")
         .agg(usual("volume"), usual("speed"),
              F.collect_list(F.when(F.col("_in").isNotNull(), F.struct("_in.start_ts", "r.volume", "r.speed"))).alias("_hit"))
         .where("usual_volume is not null")
