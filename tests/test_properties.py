@@ -82,3 +82,17 @@ def test_day_numbers_do_not_depend_on_buckets(spark, times, rows_per_bucket):
             marks += 1
         expected[i * 2] = 1 + marks
     assert a == expected
+
+
+def test_only_the_latest_times_are_cleaned(spark):
+    times = ["오후 11:50:00", "오후 11:55:00", "오전 12:00:00", "오전 12:00:00", "unreadable", "오전 12:05:00"]
+    rows = [(i * 10 + lane, text, 1, 2, lane, 1.0, 2.0, None)
+            for i, text in enumerate(times) for lane in (1, 2)]
+    feed = spark.createDataFrame(
+        rows, "rec_id long, agg_time string, node_id long, link_id long, lane int, volume double, speed double, occupancy double"
+    )
+    found = P.clean_readings(feed, latest=2).collect()
+    # The last reading before midnight counts as one of the next day.
+    assert sorted((r.lane, r.time, r.first_rec_id) for r in found) == [
+        (1, "00:00:00", 21), (1, "00:05:00", 51), (2, "00:05:00", 52), (2, "23:55:00", 12)
+    ]
