@@ -262,12 +262,15 @@ def _links(scratch: Scratch, pairs: DataFrame, texts: DataFrame, similarity: flo
     )
 
 
-def _remaining_links(scratch: Scratch, members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between the classes that share a bucket of ``members`` (bucket, band, doc, words, registers).
+def _remaining_links(
+    scratch: Scratch, members: DataFrame, registers: DataFrame, classes: DataFrame, texts: DataFrame
+) -> DataFrame:
+    """Links (a, b) between the classes that share a bucket of ``members`` (bucket, band, doc, words).
 
     In each bucket all members outside its largest class are loose, and every pair of two classes has a
     loose member. They meet the whole bucket in blocks of bounded size, so a large bucket is spread over
-    many tasks. Only members that look similar to one of another class are sent with their texts.
+    many tasks. ``registers`` (doc, registers) go only to buckets that hold several classes, and texts only to
+    members that look similar to one of another class.
     """
     label = classes.select(F.col("node").alias("doc"), "component")
     named = scratch.write(members.join(label, "doc", "left").select("*", F.coalesce("component", "doc").alias("class")))
@@ -289,7 +292,7 @@ def _remaining_links(scratch: Scratch, members: DataFrame, classes: DataFrame, t
             parts(F.col("n") - F.col("largest.n"), F.col("words") - F.col("largest.words")).alias("loose_shares"),
         )
     )
-    placed = named.join(sizes, "bucket")
+    placed = scratch.write(named.join(sizes, "bucket")).join(registers, "doc")
     every = lambda shares: F.explode(F.sequence(F.lit(0).cast("long"), F.col(shares) - 1))
     own = lambda shares: F.pmod(F.xxhash64("doc", "bucket"), F.col(shares))
     block = ["bucket", "loose_share", "share"]
@@ -300,9 +303,11 @@ def _remaining_links(scratch: Scratch, members: DataFrame, classes: DataFrame, t
     )
     met = whole.select(columns).unionByName(loose.select(columns))
     likely = met.repartition(*block).sortWithinPartitions(*block, "doc").mapInArrow(_keep_likely, met.schema)
-    # Written first, so that its size is known: the texts stay in place if few are wanted.
+    # Written first, so that their size is known: the texts stay in place if few are wanted.
+    likely = scratch.write(likely)
+    wanted = texts.join(scratch.write(likely.select("doc").distinct()), "doc", "left_semi")
     return (
-        texts.groupBy("doc").agg(F.max("text").alias("text")).join(scratch.write(likely), "doc")
+        wanted.groupBy("doc").agg(F.max("text").alias("text")).join(likely, "doc")
         .select(*columns, "text")
         .repartition(*block)
         .sortWithinPartitions(*block, "doc")
@@ -325,18 +330,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
         texts.mapInArrow(_sketch, "doc long, copy binary, words long, bands array<long>, registers binary")
     )
     first = sketches.groupBy("copy").agg(F.min("doc").alias("first"))
-    members = scratch.write(
+    heads = scratch.write(
         sketches.join(first.select(F.col("first").alias("doc"), F.col("copy")), ["doc", "copy"])
         .where("bands is not null")
         .dropDuplicates(["doc"])
-        .select("doc", "words", "registers", F.posexplode("bands").alias("band", "bucket"))
+        .select("doc", "words", "registers", "bands")
     )
+    members = heads.select("doc", "words", F.posexplode("bands").alias("band", "bucket"))
     hubs = members.groupBy("bucket").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).where("n > 1")
     shared = members.join(hubs.select("bucket", "hub"), "bucket")
     tree = shared.where("doc > hub").groupBy(F.col("doc").alias("b")).agg(F.min("hub").alias("a"))
     links = scratch.write(_links(scratch, scratch.write(tree), texts, similarity))
     classes = connected_components(scratch, links)
-    rest = scratch.write(_remaining_links(scratch, shared.drop("hub"), classes, texts))
+    rest = scratch.write(_remaining_links(scratch, shared.drop("hub"), heads.select("doc", "registers"), classes, texts))
     if not rest.isEmpty():
         classes = connected_components(scratch, links.unionByName(rest))
     named = first.join(classes.withColumnRenamed("node", "first"), "first", "left").select(
