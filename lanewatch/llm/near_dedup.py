@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.llm.components import connected_components
+from lanewatch.llm.marks import mark
 from lanewatch.llm.scratch import Scratch
 
 WORDS = 5
@@ -233,6 +234,11 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _maybe_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose ``doc`` isn't in ``wanted``."""
+    return mark(texts, "doc", wanted.select("doc")).where("marked").drop("marked")
+
+
 def _links(scratch: Scratch, pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose ``texts`` (doc, text) have at least this similarity.
 
@@ -252,7 +258,7 @@ def _links(scratch: Scratch, pairs: DataFrame, texts: DataFrame, similarity: flo
     # Written first, so that its size is known: the texts stay in place if few are wanted.
     wanted = scratch.write(own.unionByName(others))
     return (
-        texts.join(wanted, "doc")
+        _maybe_wanted(texts, wanted).join(wanted, "doc")
         .select("hub", "share", "doc", "text")
         .repartition("hub", "share")
         .sortWithinPartitions("hub", "share", F.col("doc") != F.col("hub"), "doc", F.desc("text"))
@@ -305,9 +311,10 @@ def _remaining_links(
     likely = met.repartition(*block).sortWithinPartitions(*block, "doc").mapInArrow(_keep_likely, met.schema)
     # Written first, so that their size is known: the texts stay in place if few are wanted.
     likely = scratch.write(likely)
-    wanted = texts.join(scratch.write(likely.select("doc").distinct()), "doc", "left_semi")
+    ids = scratch.write(likely.select("doc").distinct())
     return (
-        wanted.groupBy("doc").agg(F.max("text").alias("text")).join(likely, "doc")
+        _maybe_wanted(texts, ids).join(ids, "doc", "left_semi")
+        .groupBy("doc").agg(F.max("text").alias("text")).join(likely, "doc")
         .select(*columns, "text")
         .repartition(*block)
         .sortWithinPartitions(*block, "doc")
