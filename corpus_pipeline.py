@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.llm import bpe, decontaminate, jobs, language_id, line_dedup, near_dedup
+from lanewatch.llm.marks import mark
 from lanewatch.llm.scratch import Scratch
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``rejected``; rows without an id stay.
 
-    The ids are written first. Where they are few, Spark sees that and leaves the texts in place.
+    The ids are written first. Where they are few, Spark sees that and leaves the texts in place. Otherwise
+    only texts that may be rejected are moved.
     """
     ids = Scratch(docs.sparkSession, "rejected").write(rejected.select(F.col("doc_id").alias("rejected_id")).distinct())
-    return docs.join(ids, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    told = mark(docs, "doc_id", ids)
+    doubtful = told.where("marked").join(ids, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    return told.where("not marked").unionByName(doubtful).drop("marked")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,9 +61,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     A null or empty text has no tokens.
     """
-    vocabulary = jobs.read_vocabulary()
-    encoded = bpe.encode_texts(docs, vocabulary).withColumn("decoded", F.col("tokens"))
-    return bpe.decode_tokens(encoded, vocabulary, "decoded").select(
+    return bpe.encode_and_decode(docs, jobs.read_vocabulary()).select(
         "doc_id",
         (F.length("tokens") / 4).cast("long").alias("n_tokens"),
         "tokens",

@@ -13,13 +13,12 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,26 +168,32 @@ class BytePairs:
         return self.bytes[shift + np.arange(len(shift))][:-1].tobytes().decode()
 
 
-_LOADED: dict[bytes, BytePairs] = {}
+class Vocabulary:
+    """A vocabulary file, and its model where one was asked for.
 
+    Tasks get it as a broadcast. A Python worker thus builds the model once and drops it with the broadcast,
+    when it turns to other work.
+    """
+
+    def __init__(self, file: bytes):
+        self.file = file
 
-def _model(vocabulary: bytes) -> BytePairs:
-    """The model of a vocabulary, built once per Python worker."""
-    key = xxhash.xxh3_128_digest(vocabulary)
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = BytePairs(vocabulary)
-    return _LOADED[key]
+    def __getstate__(self) -> dict[str, bytes]:
+        return {"file": self.file}
+
+    @cached_property
+    def model(self) -> BytePairs:
+        return BytePairs(self.file)
 
 
 def _map_column(rows: DataFrame, column: str, kind: str, vocabulary: bytes, method: str) -> DataFrame:
     """Replace ``column`` by ``method`` of its values; the other columns pass through."""
     at = rows.columns.index(column)
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = rows.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))
     arrow = {"binary": pa.binary(), "string": pa.string()}[kind]
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apply = getattr(_model(shared.value), method)
+        apply = getattr(shared.value.model, method)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
@@ -215,14 +220,33 @@ def decode_tokens(rows: DataFrame, vocabulary: bytes, column: str = "tokens") ->
     return _map_column(rows, column, "string", vocabulary, "decode")
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
+    """(doc_id, tokens, decoded): the tokens of ``encode_texts`` and the text they decode to.
+
+    Both are made in one pass, by one Python worker a core with one model.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))
+
+    def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value.model
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                tokens = [model.encode(text or "") for text in part.column(1).to_pylist()]
+                decoded = pa.array([model.decode(ids) for ids in tokens], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(tokens, pa.binary()), decoded], names=["doc_id", "tokens", "decoded"]
+                )
+
+    texts = docs.select("doc_id", "text")
+    return texts.mapInArrow(change, f"doc_id {texts.dtypes[0][1]}, tokens binary, decoded string")
+
+
 def token_report(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """Per document: number of tokens, digest of the ids, digest of the decoded text."""
-    encoded = encode_texts(docs, vocabulary).select(
+    return encode_and_decode(docs, vocabulary).select(
         "doc_id",
         (F.length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
-        "tokens",
-    )
-    return decode_tokens(encoded, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("tokens", 256).alias("decoded_sha256")
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
